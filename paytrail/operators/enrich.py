@@ -75,11 +75,7 @@ def latest_rates(
         .groupBy("currency")
         .agg(F.max_by("rate_to_rub", F.struct("valid_from", "rate_to_rub")).alias("table_rate"))
     )
-    fallback_rate = F.lit("1").cast(RATE_TYPE)
-    for cur, rate in fallback.items():
-        fallback_rate = F.when(F.col("currency") == cur, F.lit(rate).cast(RATE_TYPE)).otherwise(
-            fallback_rate
-        )
+    fallback_rate = fallback_rate_column(F.col("currency"), fallback)
     return (
         vocab.join(F.broadcast(table), "currency", "left")
         .select(
@@ -96,6 +92,14 @@ def latest_rates(
     )
 
 
+def fallback_rate_column(currency: Column, fallback: dict = FALLBACK_RATES) -> Column:
+    """The fixed fallback rate of a currency: the listed ones, else 1."""
+    out = F.lit("1").cast(RATE_TYPE)
+    for cur, rate in fallback.items():
+        out = F.when(currency == cur, F.lit(rate).cast(RATE_TYPE)).otherwise(out)
+    return out
+
+
 def convert_amount(events: DataFrame, rates: DataFrame) -> DataFrame:
     """Add ``amount_original``, ``exchange_rate``, ``rate_source`` and
     ``amount_rub``: the amount rounded half-up to 4 places, times the rate,
@@ -145,14 +149,10 @@ def rate_intervals(fx_rates: DataFrame, currencies: tuple[str, ...] = ALLOWED_CU
     )
 
 
-def convert_as_of(
-    events: DataFrame,
-    intervals: DataFrame,
-    rates: DataFrame,
-) -> DataFrame:
+def convert_as_of(events: DataFrame, intervals: DataFrame, fallback: dict = FALLBACK_RATES) -> DataFrame:
     """Convert at the rate in force at ``event_ts`` (epoch ms) instead of the
-    latest one; without a rate at or before the event, the latest-rate
-    fallback applies. ``intervals`` is the output of :func:`rate_intervals`.
+    latest one; without a rate at or before the event, the fixed fallback
+    rate applies. ``intervals`` is the output of :func:`rate_intervals`.
 
     The interval table grows with time, not with events (one row per currency
     and day), so it is broadcast behind a row-count check.
@@ -164,17 +164,13 @@ def convert_as_of(
         & (F.col("in_force_from") <= ts)
         & (F.col("in_force_to").isNull() | (ts < F.col("in_force_to")))
     )
-    fb = rates.filter(F.col("rate_source") == "fallback").select(
-        F.col("currency").alias("_fb_currency"), F.col("rate").alias("_fb_rate")
-    )
     joined = (
         events.join(iv, cond, "left")
-        .join(F.broadcast(fb), F.col("currency") == F.col("_fb_currency"), "left")
         .withColumn(
             "exchange_rate",
-            F.coalesce(F.col("as_of_rate"), F.col("_fb_rate"), F.lit(1).cast(RATE_TYPE)),
+            F.coalesce(F.col("as_of_rate"), fallback_rate_column(F.col("currency"), fallback)),
         )
-        .drop("_iv_currency", "in_force_from", "in_force_to", "as_of_rate", "_fb_currency", "_fb_rate")
+        .drop("_iv_currency", "in_force_from", "in_force_to", "as_of_rate")
     )
     return _apply_rate(joined)
 

@@ -230,15 +230,31 @@ def version_index(
     hash_col: str = "field_hash",
     event_time_order: bool = False,
     event_time_chunk_ms: int = 1 << 32,
+    remembered: DataFrame | None = None,
+    prior: DataFrame | None = None,
 ) -> DataFrame:
     """Narrow result of versioning: ``(KEY, offset, partition, version,
     effective_to)`` for every event that opens a version.
 
     Only narrow columns of ``events`` are read here, so when ``events`` is a
-    stored table each pass is a column-pruned scan."""
-    drops = id_drop_list(events, clock, key, memory_ms)
+    stored table each pass is a column-pruned scan. ``remembered`` (ids
+    remembered from earlier runs: ``KEY, event_id, clock``) and ``prior`` (the
+    current version of earlier runs: ``KEY, hash, event_ts``) continue an
+    existing history; both sort before every new event."""
+    id_rows = events.select(*key, "event_id", *ARRIVAL, clock)
+    if remembered is not None:
+        id_rows = id_rows.unionByName(
+            remembered.select(*key, "event_id", F.lit(-1).cast("long").alias("offset"),
+                              F.lit(0).alias("partition"), F.col(clock))
+        )
+    drops = id_drop_list(id_rows, clock, key, memory_ms)
     narrow = events.select(*key, *ARRIVAL, hash_col, "event_ts")
     kept = narrow.join(drops, [*key, *ARRIVAL], "left_anti")
+    if prior is not None:
+        kept = kept.unionByName(
+            prior.select(*key, F.lit(-1).cast("long").alias("offset"), F.lit(0).alias("partition"),
+                         hash_col, "event_ts")
+        )
     if event_time_order:
         kept = kept.withColumn(
             "_chunk", F.floor(F.col("event_ts") / F.lit(event_time_chunk_ms)).cast("long")
@@ -251,6 +267,55 @@ def version_index(
     return opened.select(*key, *ARRIVAL, "version", F.col("_next_ts").alias("effective_to"))
 
 
+def continue_versions(
+    events: DataFrame,
+    stored: DataFrame,
+    clock: str = "clock_ms",
+    key=KEY,
+    memory_ms: int = EVENT_ID_MEMORY_MS,
+    chunk_bits: int = DEFAULT_CHUNK_BITS,
+) -> tuple[DataFrame, DataFrame]:
+    """Continue a stored history with new events.
+
+    ``stored`` is the resolved stored history (``history_final``). Per key,
+    its highest version is the current state and its event ids count as
+    remembered at their ``processed_ts``. Returns ``(new_versions,
+    closed_stored)``: the new versions numbered on from the stored highest
+    (epoch-ms times, as :func:`scd2_versions`), and, for each stored current
+    version that a new version supersedes, that stored row with
+    ``effective_to`` set (epoch ms).
+
+    Only stored rows of keys present in ``events`` are read.
+    """
+    keys = events.select(*key).distinct()
+    mine = stored.join(keys, list(key), "left_semi")
+    remembered = mine.groupBy(*key, "event_id").agg(
+        F.max(F.unix_millis("processed_ts")).alias(clock)
+    )
+    w = Window.partitionBy(*key).orderBy(F.col("version").desc())
+    current = (
+        mine.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+        .withColumn("_stored_event_ts", F.unix_millis("event_ts"))
+    )
+    prior = current.select(*key, "field_hash", F.col("_stored_event_ts").alias("event_ts"))
+    index = version_index(
+        events, clock, key, memory_ms, chunk_bits, "field_hash", remembered=remembered, prior=prior
+    )
+    base = current.select(*key, F.col("version").alias("_stored_version"))
+    renumbered = index.join(base, list(key), "left").withColumn(
+        "version",
+        F.col("version") + F.coalesce(F.col("_stored_version") - 1, F.lit(0)).cast("long"),
+    )
+    new_versions = events.join(
+        renumbered.filter(F.col("offset") >= 0).drop("_stored_version"), [*key, *ARRIVAL], "inner"
+    ).withColumn("effective_from", F.col("event_ts"))
+    closing = renumbered.filter((F.col("offset") < 0) & F.col("effective_to").isNotNull()).select(
+        *key, F.col("effective_to").alias("_new_effective_to")
+    )
+    closed_stored = current.join(closing, list(key), "inner").drop("_stored_event_ts")
+    return new_versions, closed_stored
+
+
 def scd2_versions(
     events: DataFrame,
     clock: str = "clock_ms",

@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, over the
+same tables registered as views under their names. Tests compare the jobs
+with these statements."""
+
+ORACLE_SQL: dict[str, str] = {}
