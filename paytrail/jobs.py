@@ -439,3 +439,33 @@ def sla_verdict(spark, folder):
 def rebuild_summary(spark, folder):
     run = payment_run(spark, folder)
     return maintenance.rebuild_summary(run)
+
+
+# --- streaming --------------------------------------------------------------
+
+
+def _stream_job(spark, folder, name: str):
+    from paytrail.streaming.job import PaymentStreamJob
+
+    sess.apply_job_conf(spark)
+    out = sess.run_folder(spark, name)
+    return PaymentStreamJob(
+        spark, out, tables.table_path(folder, tables.FX_RATES),
+        tables.table_path(folder, tables.MERCHANT_DICT),
+    )
+
+
+def stream_payment_history(spark, folder):
+    """Run the streaming job over the raw topic snapshot until all input is
+    processed, then return the resolved history it wrote."""
+    from paytrail.streaming.job import file_raw_stream
+
+    job = _stream_job(spark, folder, "stream")
+    job.run_available(file_raw_stream(spark, folder, glob=f"{tables.RAW_MESSAGES}.parquet"))
+    return job.history()
+
+
+def replay_rebuild(spark, folder):
+    """Rebuild every output from the start of the raw log with empty state,
+    into new locations, and return the rebuilt resolved history."""
+    return maintenance.rebuild_tables(spark, payment_run(spark, folder), sess.run_folder(spark, "rebuild"))

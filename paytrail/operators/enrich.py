@@ -232,3 +232,21 @@ def enrich_events(
     return out.withColumn("processed_ts", processed).withColumn(
         "currency_original", F.col("currency")
     )
+
+
+# Reference SQL (DuckDB) of the latest-rate table, as a test of latest_rates.
+FX_LATEST_RATE_SQL = """
+WITH cur(currency) AS (VALUES ('RUB'), ('USD'), ('EUR'), ('CNY'), ('GBP'), ('CHF'), ('JPY'),
+                              ('AED'), ('TRY'), ('KZT')),
+     t AS (SELECT currency, arg_max(rate_to_rub, (valid_from, rate_to_rub)) AS r
+           FROM fx_rates GROUP BY currency)
+SELECT cur.currency,
+       CASE WHEN cur.currency = 'RUB' THEN CAST(1 AS DECIMAL(18,6))
+            WHEN t.r IS NOT NULL THEN CAST(round(CAST(t.r AS DECIMAL(38,18)), 6) AS DECIMAL(18,6))
+            WHEN cur.currency = 'USD' THEN 90 WHEN cur.currency = 'EUR' THEN 97
+            WHEN cur.currency = 'CNY' THEN 12.5 WHEN cur.currency = 'GBP' THEN 113
+            ELSE 1 END :: DECIMAL(18,6) AS rate,
+       CASE WHEN cur.currency = 'RUB' THEN 'base' WHEN t.r IS NOT NULL THEN 'table'
+            ELSE 'fallback' END AS rate_source
+FROM cur LEFT JOIN t USING (currency)
+"""

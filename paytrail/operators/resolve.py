@@ -58,3 +58,27 @@ def logical_history(history_log: DataFrame) -> DataFrame:
         .filter(F.col("effective_to").isNotNull() | (F.col("version") == F.col("max_version")))
         .select(*history_log.columns)
     )
+
+
+# Reference SQL (DuckDB) over the stored tables, as a test of the jobs above.
+HISTORY_FINAL_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY payment_id, source_system, version
+    ORDER BY processed_at DESC, (effective_to IS NULL) ASC) AS rn
+  FROM history_log) WHERE rn = 1
+"""
+
+CURRENT_FINAL_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY payment_id, source_system ORDER BY version DESC, processed_ts DESC) AS rn
+  FROM current_log) WHERE rn = 1
+"""
+
+LOGICAL_HISTORY_SQL = """
+SELECT h.* FROM history_log h
+JOIN (SELECT payment_id, source_system, max(version) AS mv FROM history_log GROUP BY ALL) m
+  USING (payment_id, source_system)
+WHERE h.effective_to IS NOT NULL OR h.version = m.mv
+"""

@@ -274,32 +274,34 @@ def continue_versions(
     key=KEY,
     memory_ms: int = EVENT_ID_MEMORY_MS,
     chunk_bits: int = DEFAULT_CHUNK_BITS,
-) -> tuple[DataFrame, DataFrame]:
+    remembered: DataFrame | None = None,
+    with_admitted: bool = False,
+):
     """Continue a stored history with new events.
 
     ``stored`` is the resolved stored history (``history_final``). Per key,
     its highest version is the current state and its event ids count as
-    remembered at their ``processed_ts``. Returns ``(new_versions,
-    closed_stored)``: the new versions numbered on from the stored highest
-    (epoch-ms times, as :func:`scd2_versions`), and, for each stored current
-    version that a new version supersedes, that stored row with
-    ``effective_to`` set (epoch ms).
+    remembered at their ``processed_ts``; ``remembered`` adds ids admitted
+    earlier that never became versions (content duplicates), as ``(KEY,
+    event_id, clock)``. Returns ``(new_versions, closed_stored)``: the new
+    versions numbered on from the stored highest (epoch-ms times, as
+    :func:`scd2_versions`), and, for each stored current version that a new
+    version supersedes, that stored row with ``_new_effective_to`` (epoch
+    ms). With ``with_admitted`` also the ids the new events leave remembered.
 
     Only stored rows of keys present in ``events`` are read.
     """
     keys = events.select(*key).distinct()
     mine = stored.join(keys, list(key), "left_semi")
-    remembered = mine.groupBy(*key, "event_id").agg(
-        F.max(F.unix_millis("processed_ts")).alias(clock)
-    )
+    ids = mine.select(*key, "event_id", F.unix_millis("processed_ts").alias(clock))
+    if remembered is not None:
+        ids = ids.unionByName(remembered.join(keys, list(key), "left_semi").select(*key, "event_id", clock))
+    ids = ids.groupBy(*key, "event_id").agg(F.max(clock).alias(clock))
     w = Window.partitionBy(*key).orderBy(F.col("version").desc())
-    current = (
-        mine.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
-        .withColumn("_stored_event_ts", F.unix_millis("event_ts"))
-    )
-    prior = current.select(*key, "field_hash", F.col("_stored_event_ts").alias("event_ts"))
+    current = mine.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r")
+    prior = current.select(*key, "field_hash", F.unix_millis("event_ts").alias("event_ts"))
     index = version_index(
-        events, clock, key, memory_ms, chunk_bits, "field_hash", remembered=remembered, prior=prior
+        events, clock, key, memory_ms, chunk_bits, "field_hash", remembered=ids, prior=prior
     )
     base = current.select(*key, F.col("version").alias("_stored_version"))
     renumbered = index.join(base, list(key), "left").withColumn(
@@ -312,8 +314,19 @@ def continue_versions(
     closing = renumbered.filter((F.col("offset") < 0) & F.col("effective_to").isNotNull()).select(
         *key, F.col("effective_to").alias("_new_effective_to")
     )
-    closed_stored = current.join(closing, list(key), "inner").drop("_stored_event_ts")
-    return new_versions, closed_stored
+    closed_stored = current.join(closing, list(key), "inner")
+    if not with_admitted:
+        return new_versions, closed_stored
+    id_rows = events.select(*key, "event_id", *ARRIVAL, clock).unionByName(
+        ids.select(*key, "event_id", F.lit(-1).cast("long").alias("offset"),
+                   F.lit(0).alias("partition"), clock)
+    )
+    admitted = (
+        events.select(*key, "event_id", *ARRIVAL, clock)
+        .join(id_drop_list(id_rows, clock, key, memory_ms), [*key, *ARRIVAL], "left_anti")
+        .select(*key, "event_id", clock)
+    )
+    return new_versions, closed_stored, admitted
 
 
 def scd2_versions(

@@ -153,3 +153,33 @@ def rebuild_summary(run) -> DataFrame:
         F.col("highest_version").cast("long"), F.col("inverted_intervals").cast("long"),
         F.col("rub_open").cast("decimal(28,4)"),
     )
+
+
+def rebuild_tables(spark: SparkSession, run, root: str) -> DataFrame:
+    """Rebuild every output of the payment job from the whole raw log with
+    empty state, into new locations under ``root`` (readers switch once all
+    are written): history, then current state, the processed feed and the
+    dead letters. Returns the rebuilt history, resolved."""
+    import os
+
+    paths = {n: os.path.join(root, n) for n in ("history", "current", "feed", "dead_letters")}
+    sinks.write_history(sinks.history_rows(run.changelog), paths["history"], mode="errorifexists")
+    history = sinks.read_partitioned(spark, paths["history"])
+    sinks.write_current(sinks.current_rows(history), paths["current"], mode="errorifexists")
+    sinks.processed_feed_json(run.changelog).select(F.col("value").cast("string")).write.mode(
+        "errorifexists"
+    ).text(paths["feed"])
+    sinks.write_dead_letters(run.dead_letter_rows, paths["dead_letters"], mode="errorifexists")
+    return resolve.history_final(history).select(*HISTORY_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the registered retention jobs (as of 2024-03-01).
+RETAIN_HISTORY_SQL = """
+SELECT * FROM history_log
+WHERE CAST(event_ts AT TIME ZONE 'UTC' AS DATE) + INTERVAL 3 YEAR > DATE '2024-03-01'
+"""
+
+RETAIN_DEAD_LETTERS_SQL = """
+SELECT * FROM dead_letters
+WHERE CAST(received_at AT TIME ZONE 'UTC' AS DATE) + INTERVAL 30 DAY > DATE '2024-03-01'
+"""

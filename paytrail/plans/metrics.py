@@ -301,3 +301,35 @@ def sla_verdict(samples: DataFrame, p99_max_s: float = 30.0, error_max: float =
     return joined.select(
         *run_key, "mode", "p99_latency_s", "error_rate", "max_lag", passed.alias("passed")
     )
+
+
+# Reference SQL (DuckDB) of the sample-table metrics, as tests of the above.
+COUNTER_RATES_SQL = """
+WITH s AS (
+  SELECT labels['cluster'] AS cluster, labels['run_id'] AS run_id, labels['instance'] AS instance,
+         metric, ts, max(value) AS value
+  FROM metric_samples WHERE metric LIKE 'pipeline\\_%\\_total' ESCAPE '\\'
+  GROUP BY ALL),
+p AS (SELECT *, lag(value) OVER w AS pv, lag(ts) OVER w AS pt FROM s
+      WINDOW w AS (PARTITION BY cluster, run_id, instance, metric ORDER BY ts))
+SELECT cluster, run_id, instance, metric, ts,
+       CASE WHEN value - pv < 0 THEN value ELSE value - pv END AS increase,
+       (CASE WHEN value - pv < 0 THEN value ELSE value - pv END)
+         / (epoch_us(ts) - epoch_us(pt)) * 1e6 AS per_second
+FROM p WHERE pt IS NOT NULL
+"""
+
+CONSUMER_LAG_SQL = """
+WITH b AS (
+  SELECT metric, labels['cluster'] AS cluster, labels['run_id'] AS run_id, labels['topic'] AS topic,
+         labels['partition'] AS partition, labels['consumergroup'] AS consumergroup,
+         make_timestamptz(CAST(floor(epoch_us(ts) / 10000000) * 10000000 AS BIGINT)) AS scrape, value
+  FROM metric_samples),
+p AS (SELECT cluster, run_id, topic, partition, scrape, max(value) AS produced FROM b
+      WHERE metric = 'kafka_topic_partition_current_offset' GROUP BY ALL),
+c AS (SELECT cluster, run_id, topic, partition, consumergroup, scrape, max(value) AS consumed FROM b
+      WHERE metric = 'kafka_consumergroup_current_offset' GROUP BY ALL)
+SELECT cluster, run_id, topic, consumergroup, scrape, sum(produced - consumed) AS total_lag,
+       max(produced - consumed) AS max_partition_lag, CAST(count(*) AS INTEGER) AS partitions
+FROM c JOIN p USING (cluster, run_id, topic, partition, scrape) GROUP BY ALL
+"""

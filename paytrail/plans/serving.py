@@ -157,3 +157,79 @@ def table_profile(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         ).select(F.lit(name).alias("table_name"), "rows", "oldest", "newest", "bytes")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# Reference SQL (DuckDB) of the registered reports, as tests of the jobs
+# above. ``{final}`` is the resolved history, ``{current}`` the resolved
+# current table; the parameters are those of the registered jobs.
+_FINAL = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
+    PARTITION BY payment_id, source_system, version
+    ORDER BY processed_at DESC, (effective_to IS NULL) ASC) AS rn FROM history_log) WHERE rn = 1)"""
+_TOP = f"""(SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (
+    PARTITION BY payment_id, source_system ORDER BY version DESC) AS rk FROM {_FINAL}) WHERE rk = 1)"""
+_CURRENT = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
+    PARTITION BY payment_id, source_system ORDER BY version DESC, processed_ts DESC) AS rn
+    FROM current_log) WHERE rn = 1)"""
+_AMOUNT = ("CASE WHEN regexp_full_match(amount_rub, '[+-]?[0-9]+(\\.[0-9]+)?') "
+           "THEN TRY_CAST(amount_rub AS DECIMAL(18,4)) END")
+
+POINT_IN_TIME_SQL = f"""
+SELECT payment_id, source_system, version, status_normalized, amount_rub, merchant_id,
+       effective_from, effective_to
+FROM (SELECT *, row_number() OVER (PARTITION BY payment_id, source_system ORDER BY version DESC) r
+      FROM {_FINAL}
+      WHERE effective_from <= TIMESTAMPTZ '2024-01-15 12:00:00+00'
+        AND (effective_to IS NULL OR effective_to > TIMESTAMPTZ '2024-01-15 12:00:00+00'))
+WHERE r = 1
+"""
+
+LATEST_VERSION_SQL = f"""
+SELECT payment_id, source_system, version, status_normalized, event_ts, effective_to FROM {_TOP}
+"""
+
+CURRENT_BY_STATUS_SQL = f"""
+SELECT payment_id, source_system, version, event_ts, amount_rub, merchant_id FROM {_CURRENT}
+WHERE status_normalized = 'COMPLETED' AND event_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+"""
+
+MERCHANT_TOTALS_SQL = f"""
+SELECT merchant_id, count(*) AS payments,
+       CAST(coalesce(sum({_AMOUNT}), 0) AS DECIMAL(28,4)) AS amount_rub
+FROM {_TOP}
+WHERE status_normalized = 'COMPLETED' AND merchant_name <> ''
+  AND event_ts >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND event_ts < TIMESTAMPTZ '2024-02-01 00:00:00+00'
+GROUP BY merchant_id
+"""
+
+AUDIT_TRAIL_SQL = f"""
+WITH k AS (SELECT payment_id, source_system FROM history_log GROUP BY ALL
+           ORDER BY count(DISTINCT version) DESC, payment_id, source_system LIMIT 1)
+SELECT version, event_id, event_type, status_normalized, effective_from, effective_to,
+       amount_rub, processed_at
+FROM {_FINAL} f JOIN k USING (payment_id, source_system) ORDER BY version
+"""
+
+DLQ_SEARCH_SQL = "SELECT * FROM dead_letters WHERE contains(payload, 'XXX')"
+
+DLQ_BY_ERROR_CODE_SQL = """
+SELECT error_code, count(*) AS dead_letters FROM dead_letters GROUP BY error_code
+ORDER BY dead_letters DESC, error_code
+"""
+
+CATEGORY_MONTH_TOTALS_SQL = f"""
+SELECT strftime(event_ts AT TIME ZONE 'UTC', '%Y-%m') AS month, merchant_category,
+       count(*) AS payments, CAST(coalesce(sum({_AMOUNT}), 0) AS DECIMAL(28,4)) AS amount_rub
+FROM {_TOP} WHERE status_normalized IN ('COMPLETED', 'REFUNDED') GROUP BY ALL
+"""
+
+REPORT_VIEW_SQL = f"SELECT * FROM {_FINAL} WHERE status_normalized IN ('COMPLETED', 'REFUNDED')"
+
+RECONCILE_DELIVERY_SQL = """
+SELECT c.payment_id, c.source_system, c.version,
+       arg_max(c.status_normalized, c.processed_ts) AS status_normalized,
+       arg_max(c.event_ts, c.processed_ts) AS event_ts
+FROM current_log c
+WHERE NOT EXISTS (SELECT 1 FROM history_log h WHERE h.payment_id = c.payment_id
+                  AND h.source_system = c.source_system AND h.version = c.version)
+GROUP BY ALL
+"""

@@ -95,3 +95,19 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = RAW_
         .option("topic", topic)
         .save()
     )
+
+
+# Reference SQL (DuckDB) of the unwrapped change records, as a test of unwrap.
+CDC_UNWRAP_SQL = """
+WITH j AS (SELECT partition, "offset", TRY_CAST(decode(value) AS JSON) AS v FROM cdc_changes
+           WHERE value IS NOT NULL)
+SELECT partition, "offset", v->>'op' AS op, TRY_CAST(v->'source'->>'lsn' AS BIGINT) AS lsn,
+       v->'after'->>'event_id' AS event_id, v->'after'->>'payment_id' AS payment_id,
+       v->'after'->>'source_system' AS source_system, v->'after'->>'event_type' AS event_type,
+       TRY_CAST(v->'after'->>'event_ts' AS BIGINT) AS event_ts,
+       TRY_CAST(v->>'ts_ms' AS BIGINT) AS ingestion_ts, v->'after'->>'amount' AS amount,
+       v->'after'->>'currency' AS currency, v->'after'->>'status' AS status,
+       v->'after'->>'payer_id' AS payer_id, v->'after'->>'payee_id' AS payee_id,
+       v->'after'->>'merchant_id' AS merchant_id, v->'after'->>'card_token' AS card_token
+FROM j WHERE v IS NOT NULL AND v->>'op' IN ('r', 'c', 'u') AND json_type(v->'after') = 'OBJECT'
+"""
