@@ -469,3 +469,29 @@ def replay_rebuild(spark, folder):
     """Rebuild every output from the start of the raw log with empty state,
     into new locations, and return the rebuilt resolved history."""
     return maintenance.rebuild_tables(spark, payment_run(spark, folder), sess.run_folder(spark, "rebuild"))
+
+
+def stream_scd2(spark, folder):
+    """The changelog maintained by keyed state over the raw topic read as a
+    stream; returns every row the stream appended."""
+    from paytrail.streaming import stateful
+    from paytrail.streaming.job import file_raw_stream
+
+    sess.apply_job_conf(spark)
+    out = sess.run_folder(spark, "stateful")
+    raw = file_raw_stream(spark, folder, glob=f"{tables.RAW_MESSAGES}.parquet")
+    stateful.run_changelog_stream(
+        spark, raw, tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder), out
+    )
+    return stateful.read_changelog(spark, out)
+
+
+def dimension_refresh(spark, folder):
+    """The streaming job with dimensions re-read for every micro-batch (the
+    refresh interval set to zero); returns the enriched history it wrote."""
+    job = _stream_job(spark, folder, "refresh")
+    job.refresh_seconds = 0.0
+    from paytrail.streaming.job import file_raw_stream
+
+    job.run_available(file_raw_stream(spark, folder, glob=f"{tables.RAW_MESSAGES}.parquet"))
+    return job.history()
