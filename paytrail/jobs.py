@@ -481,7 +481,8 @@ def stream_scd2(spark, folder):
     out = sess.run_folder(spark, "stateful")
     raw = file_raw_stream(spark, folder, glob=f"{tables.RAW_MESSAGES}.parquet")
     stateful.run_changelog_stream(
-        spark, raw, tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder), out
+        spark, raw, tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder), out,
+        spread_to=spark.sparkContext.defaultParallelism,
     )
     return stateful.read_changelog(spark, out)
 

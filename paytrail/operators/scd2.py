@@ -289,8 +289,20 @@ def continue_versions(
     version supersedes, that stored row with ``_new_effective_to`` (epoch
     ms). With ``with_admitted`` also the ids the new events leave remembered.
 
-    Only stored rows of keys present in ``events`` are read.
+    Only stored rows of keys present in ``events`` are read. With ``stored``
+    None (no history yet) this is :func:`scd2_versions` from empty state.
     """
+    if stored is None and remembered is None:
+        new_versions = scd2_versions(events, clock, key, memory_ms, chunk_bits)
+        closed_stored = None
+        if not with_admitted:
+            return new_versions, closed_stored
+        admitted = (
+            events.select(*key, "event_id", *ARRIVAL, clock)
+            .join(id_drop_list(events, clock, key, memory_ms), [*key, *ARRIVAL], "left_anti")
+            .select(*key, "event_id", clock)
+        )
+        return new_versions, closed_stored, admitted
     keys = events.select(*key).distinct()
     mine = stored.join(keys, list(key), "left_semi")
     ids = mine.select(*key, "event_id", F.unix_millis("processed_ts").alias(clock))

@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from paytrail.operators import enrich, resolve, scd2, validate
 from paytrail.plans.flow import PaymentRun
 from paytrail.sinks import tables as sinks
+from paytrail.sources import tables
 from paytrail.sources.tables import HISTORY_COLUMNS
 from paytrail.vocab import EVENT_ID_MEMORY_MS, RAW_TOPIC
 
@@ -105,11 +106,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_committed(spark: SparkSession, path: str, before_batch: int | None = None,
-                   schema: str | None = None) -> DataFrame | None:
-    """Rows of a batch-partitioned output, optionally only of earlier batches."""
+def read_committed(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
+    """Rows of a batch-partitioned output, optionally only of earlier
+    batches; None while nothing has been written."""
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema) if schema else None
+        return None
     df = spark.read.option("basePath", path).parquet(path)
     if before_batch is not None:
         df = df.filter(F.col("batch_id") < before_batch)
@@ -148,7 +149,7 @@ class PaymentStreamJob:
     # --- one micro-batch ----------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = tables.spread(batch).persist()
         try:
             fx, merchants = self.dimensions()
             run = PaymentRun(self.spark, batch, fx, merchants, memory_ms=self.memory_ms)
@@ -172,25 +173,35 @@ class PaymentStreamJob:
         finally:
             invalid.unpersist()
 
-    def stored_history(self, batch_id: int) -> DataFrame | None:
+    def stored_history(self, batch_id: int, keys: DataFrame) -> DataFrame | None:
+        """The resolved history of earlier batches, for this batch's keys only.
+        The key filter comes before resolution (safe for key filters) as a
+        broadcast semi-join when the batch's key set is small."""
         hist = read_committed(self.spark, self.paths.history, before_batch=batch_id)
-        return None if hist is None else resolve.history_final(hist)
+        if hist is None:
+            return None
+        mine = hist.join(enrich.broadcast_if_small(keys), list(scd2.KEY), "left_semi")
+        return resolve.history_final(mine)
 
     def write_versions(self, enriched: DataFrame, batch_id: int) -> None:
-        stored = self.stored_history(batch_id)
-        seen = read_committed(self.spark, self.paths.seen_ids, batch_id, SEEN_IDS_SCHEMA)
-        if stored is None:
-            stored = self.spark.createDataFrame([], enriched_history_schema())
+        keys = enriched.select(*scd2.KEY).distinct()
+        stored = self.stored_history(batch_id, keys)
+        seen = read_committed(self.spark, self.paths.seen_ids, batch_id) if stored is not None else None
         new_versions, closed, admitted = scd2.continue_versions(
             enriched, stored, "clock_ms", memory_ms=self.memory_ms, remembered=seen,
             with_admitted=True,
         )
+        new_versions = new_versions.persist()
         inserted = F.current_timestamp()
-        new_rows = sinks.history_rows(scd2.changelog(new_versions), inserted)
-        closed_rows = closed.withColumn(
-            "effective_to", F.timestamp_millis("_new_effective_to")
-        ).withColumn("is_current", F.lit(0)).withColumn("processed_at", inserted).select(*HISTORY_COLUMNS)
-        history = new_rows.unionByName(closed_rows).persist()
+        history = sinks.history_rows(scd2.changelog(new_versions), inserted)
+        if closed is not None:
+            closed_rows = closed.withColumn(
+                "effective_to", F.timestamp_millis("_new_effective_to")
+            ).withColumn("is_current", F.lit(0)).withColumn("processed_at", inserted).select(
+                *HISTORY_COLUMNS
+            )
+            history = history.unionByName(closed_rows)
+        history = history.persist()
         try:
             self.write_history(history, batch_id)
             self.write_current(history, batch_id)
@@ -198,6 +209,7 @@ class PaymentStreamJob:
             admitted.write.mode("overwrite").parquet(self.paths.batch("seen_ids", batch_id))
         finally:
             history.unpersist()
+            new_versions.unpersist()
 
     def write_history(self, history: DataFrame, batch_id: int) -> None:
         sinks.write_history(history, self.paths.batch("history", batch_id), mode="overwrite")
@@ -237,7 +249,10 @@ class PaymentStreamJob:
     # --- reading the outputs --------------------------------------------
 
     def history(self) -> DataFrame:
-        return resolve.history_final(read_committed(self.spark, self.paths.history)).select(*HISTORY_COLUMNS)
+        hist = read_committed(self.spark, self.paths.history)
+        if hist is None:
+            return self.spark.createDataFrame([], enriched_history_schema())
+        return resolve.history_final(hist).select(*HISTORY_COLUMNS)
 
     def current(self) -> DataFrame:
         return resolve.current_final(read_committed(self.spark, self.paths.current))

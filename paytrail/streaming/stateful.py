@@ -109,10 +109,15 @@ def make_changelog_fn(memory_ms: int = EVENT_ID_MEMORY_MS, prune_after_ms: int =
     return step
 
 
-def enriched_stream(raw_stream: DataFrame, fx_rates: DataFrame, merchant_dict: DataFrame) -> DataFrame:
+def enriched_stream(raw_stream: DataFrame, fx_rates: DataFrame, merchant_dict: DataFrame,
+                    spread_to: int | None = None) -> DataFrame:
     """Valid, enriched and hashed events of a raw-topic stream (stream-static
-    joins with the dimensions)."""
+    joins with the dimensions). ``spread_to`` round-robins a source with few
+    splits (a file snapshot) over that many tasks before decoding; a Kafka
+    source gets its parallelism from ``minPartitions`` instead."""
     spark = raw_stream.sparkSession
+    if spread_to:
+        raw_stream = raw_stream.repartition(spread_to)
     verdicts = validate.with_verdict(decode.decode_events(raw_stream))
     valid = validate.split_valid(verdicts)[0]
     out = enrich.enrich_events(valid, enrich.latest_rates(spark, fx_rates), enrich.latest_merchants(merchant_dict))
@@ -140,11 +145,12 @@ def as_report(changelog: DataFrame) -> DataFrame:
 
 
 def run_changelog_stream(spark: SparkSession, raw_stream: DataFrame, fx_rates: DataFrame,
-                         merchant_dict: DataFrame, out_root: str, available_now: bool = True):
+                         merchant_dict: DataFrame, out_root: str, available_now: bool = True,
+                         spread_to: int | None = None):
     """Start (or resume, from ``out_root``'s checkpoint) the stateful stream,
     appending changelog rows as Parquet under ``out_root/changelog``."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    rows = changelog_stream(enriched_stream(raw_stream, fx_rates, merchant_dict))
+    rows = changelog_stream(enriched_stream(raw_stream, fx_rates, merchant_dict, spread_to))
     writer = (
         rows.writeStream.format("parquet")
         .option("path", os.path.join(out_root, "changelog"))
