@@ -306,6 +306,10 @@ def reconcile_delivery(spark, folder):
     return serving.reconcile_delivery(tables.history_log(spark, folder), tables.current_log(spark, folder))
 
 
+def status_transitions(spark, folder):
+    return serving.status_transitions(tables.history_log(spark, folder))
+
+
 def table_profile(spark, folder):
     return serving.table_profile({
         "history_log": (tables.history_log(spark, folder), "event_ts"),

@@ -137,6 +137,24 @@ def reconcile_delivery(history_log: DataFrame, current_log: DataFrame) -> DataFr
     )
 
 
+def status_transitions(history_log: DataFrame) -> DataFrame:
+    """Counts of status changes between consecutive resolved versions, per
+    source system and month of the later version: ``(from_status,
+    to_status)``. The pairing joins on ``(KEY, version + 1)``, so a payment
+    with many versions is spread over many join groups."""
+    final = resolve.history_final(history_log)
+    before = final.select(*KEY, (F.col("version") + 1).alias("version"),
+                          F.col("status_normalized").alias("from_status"))
+    after = final.select(*KEY, "version", F.col("status_normalized").alias("to_status"), "event_ts")
+    return (
+        before.join(after, [*KEY, "version"], "inner")
+        .groupBy(
+            "source_system", F.date_format("event_ts", "yyyy-MM").alias("month"), "from_status", "to_status"
+        )
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+
+
 def table_profile(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Row count, oldest and newest time and bytes on disk per table.
     ``tables`` maps a name to (file-backed DataFrame, time column). Figures
@@ -233,3 +251,11 @@ WHERE NOT EXISTS (SELECT 1 FROM history_log h WHERE h.payment_id = c.payment_id
                   AND h.source_system = c.source_system AND h.version = c.version)
 GROUP BY ALL
 """
+
+STATUS_TRANSITIONS_SQL = f"""
+SELECT b.source_system, strftime(b.event_ts AT TIME ZONE 'UTC', '%Y-%m') AS month,
+       a.status_normalized AS from_status, b.status_normalized AS to_status, count(*) AS transitions
+FROM {_FINAL} a JOIN {_FINAL} b
+  ON a.payment_id = b.payment_id AND a.source_system = b.source_system AND b.version = a.version + 1
+GROUP BY ALL
+"""
