@@ -44,10 +44,6 @@ def payment_run(spark: SparkSession, folder: str, stage: bool = True, **kw) -> P
     )
 
 
-def _key(*cols):
-    return [F.col(c) for c in cols]
-
-
 # --- decoding and validation ------------------------------------------------
 
 
@@ -211,8 +207,13 @@ def event_time_watermark(spark, folder):
 
 
 def late_event_routing(spark, folder):
-    run = payment_run(spark, folder, stage=False)
-    return late.route_late(late.watermarks(run.valid)).select(
+    """Flag late events, write them to a late output and version only the
+    on-time ones into a new history table; return every valid event's flag."""
+    run = payment_run(spark, folder)
+    versions, late_events = late.route_and_version(run)
+    sinks.write_history(sinks.history_rows(scd2.changelog(versions)), sess.run_folder(spark, "on_time_history"))
+    late_events.select(*enrich.ENRICHED_COLUMNS, "watermark_ts").write.parquet(sess.run_folder(spark, "late"))
+    return late.route_late(late.watermarks(run.enriched)).select(
         "partition", "offset", F.timestamp_millis("event_ts").alias("event_ts"), "watermark_ts", "is_late"
     )
 

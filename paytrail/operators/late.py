@@ -93,3 +93,14 @@ def continue_history(events: DataFrame, stored_final: DataFrame, clock: str = "c
         "field_hash", F.lit(0).alias("is_current"),
     )
     return new_rows.select(*closing.columns).unionByName(closing)
+
+
+def route_and_version(run, delay_ms: int = WATERMARK_DELAY_MS) -> tuple[DataFrame, DataFrame]:
+    """(versions of on-time events only, late events for the late output).
+    ``run`` is a :class:`paytrail.plans.flow.PaymentRun`."""
+    flagged = route_late(watermarks(run.enriched, delay_ms))
+    on_time, late_events = split_late(flagged)
+    versions = scd2.scd2_versions(
+        on_time.drop("watermark_ts", "is_late"), "clock_ms", scd2.KEY, run.memory_ms, run.chunk_bits
+    )
+    return versions, late_events

@@ -103,20 +103,37 @@ def dlq_replay(
     others stay dead letters. Replaying twice changes nothing."""
     failed = (
         dead_letters.filter(F.col("error_code").isin(E_CURRENCY, E_SOURCE))
-        .select("event_id", "payload")
+        .select(F.col("event_id").alias("_dl_event_id"), F.col("payload").alias("_dl_payload"))
         .distinct()
+        .withColumn("value", F.col("_dl_payload").cast("binary"))
+    )
+    verdicts = validate.with_verdict(
+        decode.decode_events(failed), sources=tuple(sources), currencies=tuple(currencies)
     )
-    as_raw = failed.select("event_id", "payload", F.col("payload").cast("binary").alias("value"))
-    verdicts = validate.with_verdict(decode.decode_events(as_raw.select("value", "event_id", "payload")
-                                                          .withColumnRenamed("event_id", "_dl_event_id")
-                                                          .withColumnRenamed("payload", "_dl_payload")),
-                                     sources=tuple(sources), currencies=tuple(currencies))
     return verdicts.select(
         F.col("_dl_event_id").alias("event_id"), F.col("_dl_payload").alias("payload"),
         "payment_id", "source_system", "currency", F.col("error_code").alias("new_error_code"),
     )
 
 
+def replay_messages(replayed: DataFrame, topic: str = "payments.raw") -> DataFrame:
+    """Raw-topic messages for the dead letters that are now valid, keyed by
+    payment id, to send back through the history job; the event-id memory
+    and resolution keep a second replay from changing the history."""
+    valid = replayed.filter(F.col("new_error_code").isNull())
+    return valid.select(
+        F.col("payment_id").cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+    )
+
+
+def still_failing(replayed: DataFrame) -> DataFrame:
+    """Dead letters that fail again under the new vocabularies; they stay in
+    the dead-letter table."""
+    return replayed.filter(F.col("new_error_code").isNotNull())
+
+
 def rebuild_summary(run) -> DataFrame:
     """Acceptance figures of a rebuild, in one row: messages, dead letters
     by code, events kept by the id rule, versions, payments, highest version,

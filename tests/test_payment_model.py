@@ -97,3 +97,15 @@ def test_stream_equals_batch(spark, case):
                 field_hash=r.field_hash)
            for r in hist.collect()]
     assert _version_rows(got) == _version_rows(versions)
+
+
+def test_watermark_is_the_running_maximum_in_arrival_order(spark, case):
+    folder, (_, enriched, _) = case
+    raw = {(r["partition"], r["offset"]): r["timestamp"] for r in model.load(folder, "raw_messages")}
+    order = sorted(enriched, key=lambda e: (raw[(e["partition"], e["offset"])], e["partition"], e["offset"]))
+    want, top = {}, None
+    for e in order:
+        want[(e["partition"], e["offset"])] = None if top is None else top - 10 * 60 * 1000
+        top = e["event_ts"] if top is None else max(top, e["event_ts"])
+    got = {(r.partition, r.offset): ms(r.watermark_ts) for r in jobs.event_time_watermark(spark, folder).collect()}
+    assert got == want
