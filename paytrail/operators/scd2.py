@@ -279,7 +279,9 @@ def continue_versions(
     versions numbered on from the stored highest (epoch-ms times, as
     :func:`scd2_versions`), and, for each stored current version that a new
     version supersedes, that stored row with ``_new_effective_to`` (epoch
-    ms). With ``with_admitted`` also the ids the new events leave remembered.
+    ms). With ``with_admitted`` also the ids the new events leave remembered
+    and a persisted intermediate (or None) that the caller unpersists once
+    it has written the results.
 
     Only stored rows of keys present in ``events`` are read. With ``stored``
     None (no history yet) this is :func:`scd2_versions` from empty state.
@@ -294,7 +296,7 @@ def continue_versions(
             .join(id_drop_list(events, clock, key, memory_ms), [*key, *ARRIVAL], "left_anti")
             .select(*key, "event_id", clock)
         )
-        return new_versions, closed_stored, admitted
+        return new_versions, closed_stored, admitted, None
     keys = events.select(*key).distinct()
     mine = stored.join(keys, list(key), "left_semi")
     ids = mine.select(*key, "event_id", F.unix_millis("processed_ts").alias(clock))
@@ -312,6 +314,10 @@ def continue_versions(
         "version",
         F.col("version") + F.coalesce(F.col("_stored_version") - 1, F.lit(0)).cast("long"),
     )
+    if with_admitted:
+        # Shared by the new versions, the closing rows and the admitted ids of
+        # one micro-batch; the caller releases it with the batch.
+        renumbered = renumbered.persist()
     new_versions = events.join(
         renumbered.filter(F.col("offset") >= 0).drop("_stored_version"), [*key, *ARRIVAL], "inner"
     ).withColumn("effective_from", F.col("event_ts"))
@@ -330,7 +336,7 @@ def continue_versions(
         .join(id_drop_list(id_rows, clock, key, memory_ms), [*key, *ARRIVAL], "left_anti")
         .select(*key, "event_id", clock)
     )
-    return new_versions, closed_stored, admitted
+    return new_versions, closed_stored, admitted, renumbered
 
 
 def scd2_versions(

@@ -187,7 +187,7 @@ class PaymentStreamJob:
         keys = enriched.select(*scd2.KEY).distinct()
         stored = self.stored_history(batch_id, keys)
         seen = read_committed(self.spark, self.paths.seen_ids, batch_id) if stored is not None else None
-        new_versions, closed, admitted = scd2.continue_versions(
+        new_versions, closed, admitted, shared = scd2.continue_versions(
             enriched, stored, "clock_ms", memory_ms=self.memory_ms, remembered=seen,
             with_admitted=True,
         )
@@ -210,6 +210,8 @@ class PaymentStreamJob:
         finally:
             history.unpersist()
             new_versions.unpersist()
+            if shared is not None:
+                shared.unpersist()
 
     def write_history(self, history: DataFrame, batch_id: int) -> None:
         sinks.write_history(history, self.paths.batch("history", batch_id), mode="overwrite")
