@@ -234,7 +234,7 @@ def enrich_events(
     )
 
 
-# Reference SQL (DuckDB) of the latest-rate table, as a test of latest_rates.
+# Oracle SQL (DuckDB) of the latest-rate table, as a test of latest_rates.
 FX_LATEST_RATE_SQL = """
 WITH cur(currency) AS (VALUES ('RUB'), ('USD'), ('EUR'), ('CNY'), ('GBP'), ('CHF'), ('JPY'),
                               ('AED'), ('TRY'), ('KZT')),

@@ -60,7 +60,7 @@ def logical_history(history_log: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the stored tables, as a test of the jobs above.
+# Oracle SQL (DuckDB) over the stored tables, as a test of the jobs above.
 HISTORY_FINAL_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (

@@ -190,7 +190,7 @@ def rebuild_tables(spark: SparkSession, run, root: str) -> DataFrame:
     return resolve.history_final(history).select(*HISTORY_COLUMNS)
 
 
-# Reference SQL (DuckDB) of the registered retention jobs (as of 2024-03-01).
+# Oracle SQL (DuckDB) of the registered retention jobs (as of 2024-03-01).
 RETAIN_HISTORY_SQL = """
 SELECT * FROM history_log
 WHERE CAST(event_ts AT TIME ZONE 'UTC' AS DATE) + INTERVAL 3 YEAR > DATE '2024-03-01'

@@ -303,7 +303,7 @@ def sla_verdict(samples: DataFrame, p99_max_s: float = 30.0, error_max: float =
     )
 
 
-# Reference SQL (DuckDB) of the sample-table metrics, as tests of the above.
+# Oracle SQL (DuckDB) of the sample-table metrics, as tests of the above.
 COUNTER_RATES_SQL = """
 WITH s AS (
   SELECT labels['cluster'] AS cluster, labels['run_id'] AS run_id, labels['instance'] AS instance,

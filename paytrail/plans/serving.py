@@ -177,7 +177,7 @@ def table_profile(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB) of the registered reports, as tests of the jobs
+# Oracle SQL (DuckDB) of the registered reports, as tests of the jobs
 # above. ``{final}`` is the resolved history, ``{current}`` the resolved
 # current table; the parameters are those of the registered jobs.
 _FINAL = """(SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (

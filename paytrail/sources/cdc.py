@@ -97,7 +97,7 @@ def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = RAW_
     )
 
 
-# Reference SQL (DuckDB) of the unwrapped change records, as a test of unwrap.
+# Oracle SQL (DuckDB) of the unwrapped change records, as a test of unwrap.
 CDC_UNWRAP_SQL = """
 WITH j AS (SELECT partition, "offset", TRY_CAST(decode(value) AS JSON) AS v FROM cdc_changes
            WHERE value IS NOT NULL)
