@@ -65,14 +65,14 @@ def edited(text: str, following: str) -> str:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ranges in order; the last row of each range is the next range's first and only lends its text."""
-    last = None  # part, id, text, chunks
+    """Rows of ranges in order; the last rows of each range are the next range's first and only lend their text."""
+    last = None  # part, id, text, chunks, whether lent
     for batch in batches:
         for block in blocks(batch):
             ids, parts = block.column("doc_id").to_pylist(), block.column("part").to_pylist()
             texts = [t or "" for t in block.column("text").to_pylist()]
-            row = ([last] if last else []) + list(zip(parts, ids, texts, chunk_digests(texts), strict=True))
-            pairs = [(a, b) for a, b in zip(row, row[1:], strict=False) if a[0] == b[0]]
+            row = ([last] if last else []) + list(zip(parts, ids, texts, chunk_digests(texts), block.column("lent").to_pylist(), strict=True))
+            pairs = [(a, b) for a, b in zip(row, row[1:], strict=False) if a[0] == b[0] and not a[4]]
             changed = [edited(a[2], b[2]) for a, b in pairs]
             prints = chunk_digests(changed)
             last = row[-1]

@@ -242,5 +242,5 @@ def test_empty_tables_nulls_and_repeated_rows(spark, tokenizer, rows):
         repeated_passages.remove_repeats(docs), fingerprints.fingerprint_documents(docs), line_labels.rate_documents(docs, labels),
         secrets.find_secrets(docs, tokenizer), toxicity.score_documents(docs, labels), line_spread.remove_widespread_lines(docs),
     ]
-    assert [r.count() for r in results] == [len(rows)] * 9
+    assert [len(r.collect()) for r in results] == [len(rows)] * 9
     mixing.mix(docs, {"source": docs["source"]}, {}).collect()
