@@ -6,7 +6,9 @@ document, so all windows of block length of every document, at every offset,
 are looked up among the anchors. Around the hits the repeats are extended to
 their full length: windows of the full size are compared by a 128-bit hash,
 and the smallest document that holds each one is found by aggregation. No
-pair of documents is ever formed, however many share a passage.
+pair of documents is ever formed, however many share a passage. Exact copies
+of a whole text repeat all of it, which a digest shows; they take no part in
+the search.
 """
 
 from __future__ import annotations
@@ -25,6 +27,14 @@ from paytrail.llm.text import Words, blocks, split_words
 SCHEMA = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string, kept_text string"
 
 
+#: Bits dropped from the hashes of anchors. A false hit costs a comparison and changes no result, so 40 bits do.
+SPARE_BITS = np.uint64(24)
+
+
+def _anchor_hashes(words: Words, at: np.ndarray, size: int) -> np.ndarray:
+    return (words.runs(at, at + size) >> SPARE_BITS).view(np.int64)
+
+
 def _within(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """First word and row of each window of `size` words that lies in one text."""
     row = np.repeat(np.arange(len(words.rows) - 1), np.diff(words.first))
@@ -45,7 +55,7 @@ def _hashed(size: int, step: int):
                     own = (at - words.first[row]) % step == 0
                     at, row = at[own], row[own]
                 ids = block.column("doc_id").to_numpy(zero_copy_only=False)
-                yield pa.RecordBatch.from_arrays([pa.array(words.runs(at, at + size).view(np.int64)), pa.array(ids[row], pa.int64())], names=["block", "id"])
+                yield pa.RecordBatch.from_arrays([pa.array(_anchor_hashes(words, at, size)), pa.array(ids[row], pa.int64())], names=["block", "id"])
 
     return emit
 
@@ -70,12 +80,15 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     size = (window + 1) // 2
     texts = documents.selectExpr("cast(doc_id as bigint) doc_id", "text")
     known = texts.where("doc_id is not null")
+    digests = known.select(F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
+    earliest = digests.groupBy("digest").agg(F.min("id").alias("first"))
+    copies = stored(digests.join(earliest, "digest").where("id > first").select("id").distinct(), "exact-copies")
     anchors = known.mapInArrow(_hashed(size, size), "block bigint, id bigint")
     index = anchors.groupBy("block").agg(F.min("id").alias("first"))
     probes = known.mapInArrow(_hashed(size, 1), "block bigint, id bigint")
-    hits = stored(probes.join(index.hint("shuffle_hash"), "block").where("id > first").select("block", "id").distinct(), "anchor-hits")
+    hits = stored(probes.join(index.hint("shuffle_hash"), "block").where("id > first").select("block", "id").distinct().join(copies, "id", "left_anti"), "anchor-hits")
     lenders = anchors.join(hits.select("block").distinct(), "block", "left_semi")
-    marks = hits.unionByName(lenders).groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("block").alias("marks"))
+    marks = hits.unionByName(lenders.join(copies, "id", "left_anti")).groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("block").alias("marks"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +97,7 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
                 marks = block.column("marks")
                 ids = block.column("doc_id").to_numpy(zero_copy_only=False)
                 short, row = _within(words, size)
-                hashes, wanted = words.runs(short, short + size).view(np.int64), np.zeros(len(short), bool)
+                hashes, wanted = _anchor_hashes(words, short, size), np.zeros(len(short), bool)
                 edges = np.searchsorted(row, np.arange(len(ids) + 1))
                 for i in range(len(ids)):
                     wanted[edges[i] : edges[i + 1]] = np.isin(hashes[edges[i] : edges[i + 1]], marks[i].values.to_numpy())
@@ -106,6 +119,8 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
                 words = split_words(block.column("text"))
                 at, row = _within(words, window)
                 repeated, removed = block.column("repeats"), np.zeros(len(words.hashes), bool)
+                for i in np.flatnonzero(block.column("copy").to_numpy(zero_copy_only=False) & (np.diff(words.first) >= window)):
+                    removed[words.first[i] : words.first[i + 1]] = True
                 edges = np.searchsorted(row, np.arange(len(block) + 1))
                 for i in np.flatnonzero(np.asarray(repeated.is_valid())):
                     own = at[edges[i] : edges[i + 1]]
@@ -123,4 +138,8 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
                     names=[c.split()[0] for c in SCHEMA.split(", ")],
                 )
 
-    return texts.join(repeats, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "repeats").mapInArrow(cut, SCHEMA)
+    found = repeats.join(copies.select(F.col("id").alias("_id"), F.lit(True).alias("copy")), "_id", "full")
+    return (
+        texts.join(found, F.col("doc_id") == F.col("_id"), "left")
+        .select("doc_id", "text", "repeats", F.coalesce("copy", F.lit(False)).alias("copy")).mapInArrow(cut, SCHEMA)
+    )
