@@ -8,8 +8,8 @@ not paired with each other: each is a candidate for the bucket's most central
 member only, the one that shares most buckets with others. A group of edited
 copies thus gives one candidate for each copy, around the text they derive
 from. Candidates are confirmed on their full shingle sets. Members that the
-star's centre does not explain form the next round's buckets, until a round
-confirms no link.
+links so far do not connect with a centre form the next round's buckets, until
+a round confirms no link.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.llm.components import components
@@ -28,6 +28,8 @@ from paytrail.llm.text import Words, blocks, mix, split_words
 WORDS = 5
 BANDS, ROWS = 25, 5
 BINS = BANDS * ROWS
+#: Centres of each bucket after the first round; buckets of so many members are then compared in full.
+HUBS = 16
 
 _EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 _ORDER = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
@@ -79,21 +81,20 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _centres(members: DataFrame) -> DataFrame:
-    """(bucket, hub, hub_size): the member that shares most buckets with others, of each bucket with two members or more."""
+def _stars(members: DataFrame, hubs: int) -> DataFrame:
+    """(id, size, bucket, hub, hub_size): each member with the `hubs` members of its bucket that share most buckets with others."""
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     weight = members.join(shared, "bucket").groupBy("id").agg(F.sum("n").alias("weight"))
-    return (
-        members.join(shared, "bucket", "left_semi").join(weight, "id").groupBy("bucket")
-        .agg(F.max(F.struct("weight", (-F.col("id")).alias("id"), "size")).alias("top"))
-        .select("bucket", (-F.col("top.id")).alias("hub"), F.col("top.size").alias("hub_size"))
+    ranked = Window.partitionBy("bucket").orderBy(F.desc("weight"), "id")
+    centres = (
+        members.join(shared, "bucket", "left_semi").join(weight, "id").withColumn("rank", F.row_number().over(ranked))
+        .where(F.col("rank") <= hubs).select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"))
     )
+    return members.join(centres, "bucket")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (id, hub) whose full shingle sets are alike enough."""
-    ends = pairs.select("id").union(pairs.select("hub")).distinct()
-    sets = stored(texts.join(ends.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi").mapInArrow(_shingles, "id bigint, shingles array<bigint>"), "shingles")
     hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     return (
@@ -103,6 +104,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _together(starred: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add whether a member and its centre are one document or connected already."""
+    theirs = roots.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+    same = (F.col("id") == F.col("hub")) | F.coalesce(F.col("component") == F.col("hub_component"), F.lit(False))
+    return starred.join(roots.withColumnRenamed("node", "id"), "id", "left").join(theirs, "hub", "left").withColumn("together", same)
+
+
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """Groups of documents whose 5-word shingle sets have a Jaccard similarity of `percent` or more.
 
@@ -119,19 +127,25 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     linkable = sketches.where("n_shingles > 0 and doc_id is not null")
     groups = linkable.groupBy("same").agg(F.min("doc_id").alias("id"))
     heads = linkable.join(groups.withColumnRenamed("id", "doc_id"), ["same", "doc_id"], "left_semi")
-    members = stored(
-        heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")).distinct(), "members"
-    )
-    links = None
+    members = heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), F.explode("bands").alias("bucket")).distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(members.join(shared, "bucket", "left_semi"), "members")
+    ends = members.select(F.col("id").alias("doc_id")).distinct()
+    sets = stored(texts.join(ends, "doc_id", "left_semi").mapInArrow(_shingles, "id bigint, shingles array<bigint>"), "shingles")
+    links, hubs = None, 1
+    roots = sketches.sparkSession.createDataFrame([], "node bigint, component bigint")
     while True:
-        starred = members.join(_centres(members), "bucket").where("id != hub")
-        pairs = stored(starred.where(f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)").select("id", "hub").distinct(), "pairs")
-        found = stored(_confirmed(pairs, texts, percent), "confirmed")
-        links = found if links is None else links.unionByName(found)
+        starred = _stars(members, hubs)
+        close = f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)"
+        pairs = _together(starred.where(close), roots).where("not together").select("id", "hub").distinct()
+        found = stored(_confirmed(pairs, sets, percent), "confirmed")
         if found.isEmpty():
             break
-        members = stored(starred.join(found, ["id", "hub"], "left_anti").select("id", "size", "bucket"), "members")
-    roots = components(links.select(F.col("id").alias("a"), F.col("hub").alias("b"))).withColumnRenamed("node", "id")
+        links = found if links is None else links.unionByName(found)
+        roots = stored(components(links.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "components")
+        settled = _together(starred, roots).groupBy("bucket", "id", "size").agg(F.max("together").alias("settled"))
+        members, hubs = stored(settled.where("not settled").select("id", "size", "bucket"), "members"), HUBS
+    roots = roots.withColumnRenamed("node", "id")
     groups = groups.join(roots, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return (
