@@ -29,7 +29,7 @@ WORDS = 5
 BANDS, ROWS = 25, 5
 BINS = BANDS * ROWS
 #: Centres of each bucket after the first round; buckets of so many members are then compared in full.
-HUBS = 16
+HUBS = 8
 
 _EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 _ORDER = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
