@@ -53,8 +53,9 @@ def parse_amount(c) -> Column:
 
 
 def amount_col(c) -> Column:
-    """Round any numeric column half-up to the stored amount shape."""
-    return F.round(_col(c), AMOUNT_SCALE).cast(f"decimal({AMOUNT_PRECISION},{AMOUNT_SCALE})")
+    """Round any numeric column half-up to the stored amount shape; null when
+    it does not fit, so that one huge amount does not end the job."""
+    return F.round(_col(c), AMOUNT_SCALE).try_cast(f"decimal({AMOUNT_PRECISION},{AMOUNT_SCALE})")
 
 
 def rate_col(c) -> Column:

@@ -67,7 +67,7 @@ def dead_letter_table(spark, folder):
     run = payment_run(spark, folder, stage=False)
     path = sess.run_folder(spark, "dead_letters")
     sinks.write_dead_letters(run.dead_letter_rows, path, mode="overwrite")
-    return sinks.read_partitioned(spark, path).select(
+    return sinks.read_partitioned(spark, path, schema=run.dead_letter_rows.schema).select(
         "partition", "offset", *tables.DEAD_LETTER_COLUMNS
     )
 
@@ -466,7 +466,7 @@ def stream_payment_history(spark, folder):
     from paytrail.streaming.job import file_raw_stream
 
     job = _stream_job(spark, folder, "stream")
-    job.run_available(file_raw_stream(spark, folder, glob=f"{tables.RAW_MESSAGES}.parquet"))
+    job.run_available(file_raw_stream(spark, tables.table_path(folder, tables.RAW_MESSAGES)))
     return job.history()
 
 
@@ -484,7 +484,7 @@ def stream_scd2(spark, folder):
 
     sess.apply_job_conf(spark)
     out = sess.run_folder(spark, "stateful")
-    raw = file_raw_stream(spark, folder, glob=f"{tables.RAW_MESSAGES}.parquet")
+    raw = file_raw_stream(spark, tables.table_path(folder, tables.RAW_MESSAGES))
     stateful.run_changelog_stream(
         spark, raw, tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder), out,
         spread_to=spark.sparkContext.defaultParallelism,
@@ -499,5 +499,5 @@ def dimension_refresh(spark, folder):
     job.refresh_seconds = 0.0
     from paytrail.streaming.job import file_raw_stream
 
-    job.run_available(file_raw_stream(spark, folder, glob=f"{tables.RAW_MESSAGES}.parquet"))
+    job.run_available(file_raw_stream(spark, tables.table_path(folder, tables.RAW_MESSAGES)))
     return job.history()

@@ -25,19 +25,10 @@ from paytrail.vocab import (
 
 RATE_TYPE = f"decimal({RATE_PRECISION},{RATE_SCALE})"
 
-# Largest dimension, in rows, that enrichment broadcasts.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 # Characters kept from a merchant id before lookup.
 MERCHANT_ID_STRIP = r"[^\p{L}\p{N}_-]"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` when its counted size is within ``max_rows``;
-    otherwise leave the join strategy to the planner."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def status_map_column(status_map: dict = STATUS_MAP) -> Column:
     """The status vocabulary as a literal map of maps: source -> word -> status."""
     inner = [
@@ -157,7 +148,7 @@ def convert_as_of(events: DataFrame, intervals: DataFrame, fallback: dict = FALL
     The interval table grows with time, not with events (one row per currency
     and day), so it is broadcast behind a row-count check.
     """
-    iv = broadcast_if_small(intervals.withColumnRenamed("currency", "_iv_currency"))
+    iv = intervals.withColumnRenamed("currency", "_iv_currency")
     ts = F.timestamp_millis(F.col("event_ts"))
     cond = (
         (F.col("currency") == F.col("_iv_currency"))
@@ -193,14 +184,13 @@ def latest_merchants(merchant_dict: DataFrame) -> DataFrame:
     )
 
 
-def merchant_lookup(events: DataFrame, merchants: DataFrame, broadcast: bool = True) -> DataFrame:
+def merchant_lookup(events: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add ``merchant_name`` and ``merchant_category``. The id is matched after
     removing every character other than letters, digits, '-' and '_'; the
     original id is kept. Null, empty or unknown ids give nulls."""
-    dim = broadcast_if_small(merchants) if broadcast else merchants
     lookup = F.regexp_replace(F.col("merchant_id"), MERCHANT_ID_STRIP, "")
     staged = events.withColumn("_lookup_id", F.when(lookup != "", lookup))
-    return staged.join(dim, F.col("_lookup_id") == F.col("_dim_merchant_id"), "left").drop(
+    return staged.join(merchants, F.col("_lookup_id") == F.col("_dim_merchant_id"), "left").drop(
         "_lookup_id", "_dim_merchant_id"
     )
 

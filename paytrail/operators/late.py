@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.operators import scd2
-from paytrail.operators.enrich import broadcast_if_small
 from paytrail.vocab import WATERMARK_DELAY_MS
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -35,7 +34,7 @@ def watermarks(valid: DataFrame, delay_ms: int = WATERMARK_DELAY_MS,
     wb = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select("_bucket", F.max("_bucket_max").over(wb).alias("_before"))
     w = Window.partitionBy("_bucket").orderBy(*ARRIVAL_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    joined = rows.join(broadcast_if_small(before), "_bucket", "left")
+    joined = rows.join(before, "_bucket", "left")
     running = F.greatest(F.col("_before"), F.max("event_ts").over(w))
     return joined.withColumn(
         "watermark_ts", F.timestamp_millis(running - F.lit(delay_ms))
@@ -61,7 +60,7 @@ def late_correction(run, flagged: DataFrame) -> DataFrame:
 
     ``run`` is a :class:`paytrail.plans.flow.PaymentRun`; ``flagged`` its
     enriched events with ``is_late``."""
-    affected = broadcast_if_small(flagged.filter("is_late").select(*scd2.KEY).distinct())
+    affected = flagged.filter("is_late").select(*scd2.KEY).distinct()
     kept = run.versions.join(affected, list(scd2.KEY), "left_anti").withColumn(
         "corrected", F.lit(False)
     )
@@ -75,7 +74,7 @@ def rewrite_affected(stored: DataFrame, corrected: DataFrame) -> DataFrame:
     """A stored history with only the affected keys' rows replaced: the rows
     of unaffected keys pass through untouched."""
     affected = corrected.filter("corrected").select(*scd2.KEY).distinct()
-    untouched = stored.join(broadcast_if_small(affected), list(scd2.KEY), "left_anti")
+    untouched = stored.join(affected, list(scd2.KEY), "left_anti")
     return untouched.unionByName(corrected.filter("corrected").drop("corrected"), allowMissingColumns=True)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paytrail.functions import decimal_text, epoch_ms
 from paytrail.sources.tables import CURRENT_COLUMNS, HISTORY_COLUMNS
@@ -128,9 +129,11 @@ def write_dead_letters(rows: DataFrame, path: str, mode: str = "append") -> None
     )
 
 
-def read_partitioned(spark, path: str, drop: tuple[str, ...] = ("event_month", "received_month")) -> DataFrame:
-    """Read a table written by these writers, without its partition column."""
-    df = spark.read.parquet(path)
+def read_partitioned(spark, path: str, drop: tuple[str, ...] = ("event_month", "received_month"),
+                     schema: StructType | None = None) -> DataFrame:
+    """Read a table written by these writers, without its partition column.
+    With ``schema``, a table to which no row was written reads as empty."""
+    df = spark.read.schema(schema).parquet(path) if schema else spark.read.parquet(path)
     return df.drop(*[c for c in drop if c in df.columns])
 
 

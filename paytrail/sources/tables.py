@@ -48,7 +48,9 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table of a table folder."""
+    """Read one stored table of a table folder. Dates and months of all jobs
+    are in UTC, whatever zone the session had."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(folder, name))
 
 

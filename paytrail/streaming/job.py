@@ -57,25 +57,25 @@ def kafka_raw_stream(spark: SparkSession, bootstrap_servers: str, topic: str = R
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load().select(*[f.name for f in RAW_SCHEMA.fields])
 
 
-def file_raw_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                    max_files_per_trigger: int | None = None, latest_first: bool = False) -> DataFrame:
-    """A raw-topic snapshot stored as Parquet files with the Kafka envelope
-    columns, read as a stream: each new file is new input. ``latest_first``
-    starts from the newest files, the file-source analogue of the latest
-    offset."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("pathGlobFilter", glob)
+def file_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A raw-topic snapshot stored as Parquet with the Kafka envelope columns,
+    read as a stream. ``path`` is one file, a folder of files or a pattern of
+    folders; in a folder each new file is new input."""
+    reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if latest_first:
-        reader = reader.option("latestFirst", "true")
-    return reader.parquet(folder)
+    files = _matching(spark, path)
+    if len(files) == 1 and files[0].isFile():
+        # A file source watches folders, so a single file is picked out of its own.
+        folder, name = os.path.split(path)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
 
 
 @dataclass
@@ -99,17 +99,22 @@ class OutputPaths:
         return os.path.join(getattr(self, table), f"batch_id={batch_id}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _matching(spark: SparkSession, pattern: str) -> list:
+    """Status of the files and folders that a path or pattern names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or [])
+
+
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether any batch has committed a data file: a batch without rows, or
+    one that stopped during its first write, leaves none."""
+    return any(_matching(spark, os.path.join(path, "batch_id=*", part)) for part in ("part-*", "*_month=*/part-*"))
 
 
 def read_committed(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
     """Rows of a batch-partitioned output, optionally only of earlier
     batches; None while nothing has been written."""
-    if not _exists(spark, path):
+    if not _has_data(spark, path):
         return None
     df = spark.read.option("basePath", path).parquet(path)
     if before_batch is not None:
@@ -180,7 +185,7 @@ class PaymentStreamJob:
         hist = read_committed(self.spark, self.paths.history, before_batch=batch_id)
         if hist is None:
             return None
-        mine = hist.join(enrich.broadcast_if_small(keys), list(scd2.KEY), "left_semi")
+        mine = hist.join(keys, list(scd2.KEY), "left_semi")
         return resolve.history_final(mine)
 
     def write_versions(self, enriched: DataFrame, batch_id: int) -> None:
@@ -264,7 +269,7 @@ class PaymentStreamJob:
 
     def feed(self) -> DataFrame:
         path = self.paths.feed
-        if not _exists(self.spark, path):
+        if not _matching(self.spark, path):
             return self.spark.createDataFrame([], sinks.FEED_SCHEMA)
         text = self.spark.read.option("basePath", path).text(path).drop("batch_id")
         return sinks.parse_feed(text.select(F.col("value").cast("binary").alias("value")))

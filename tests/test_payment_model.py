@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 import model
-from conftest import data_dir
+from folders import data_dir
 from paytrail import jobs
 
 FOLDERS = ["sf0.01", "odd"]

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from folders import data_dir
 from paytrail import jobs
 from paytrail.sources import tables
 from paytrail.streaming import stateful
