@@ -31,6 +31,8 @@ PREFIXES = range(3, 10)
 GAP = 0.5
 #: Weight of the prior, in documents.
 PRIOR = 10.0
+#: Standard errors by which a stem's log-odds must exceed 0.
+SURE = 3.0
 #: A text is called toxic from this score on.
 THRESHOLD = 0.3
 
@@ -92,9 +94,9 @@ class ToxicityModel:
         return np.fromiter(map(self._value, words), float, len(words))
 
     def evidence(self, values: np.ndarray) -> float:
-        """Summed surprise of the significant segments."""
+        """Summed surprise of the significant segments, on a logarithmic scale."""
         chance = math.log(max(1, len(values)))
-        return sum(max(0.0, self.decay * total - chance) for _, _, total in segments(values))
+        return math.log1p(sum(max(0.0, self.decay * total - chance) for _, _, total in segments(values)))
 
     def score(self, text: str | None) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.offset + self.slope * self.evidence(self.read(text or ""))))))
@@ -165,7 +167,7 @@ def fit(documents: DataFrame, labels: DataFrame, sample: int = 20_000, stems: in
         .groupBy("stem").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic > 1")
         .select("stem", (odds(F.col("toxic"), bad) - odds(F.col("clean"), good)).alias("odds"),
                 F.sqrt(1 / (F.col("toxic") + prior) + 1 / (F.col("clean") + prior)).alias("error"))
-        .where("odds > 2 * error").orderBy(F.desc(F.col("odds") / F.col("error")), "stem").limit(stems)
+        .where(f"odds > {SURE} * error").orderBy(F.desc(F.col("odds") / F.col("error")), "stem").limit(stems)
     )
     model = ToxicityModel({r["stem"]: r["odds"] - r["error"] for r in sure.collect()})
     if not model.values:
