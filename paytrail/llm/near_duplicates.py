@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paytrail.llm.components import components
@@ -28,8 +28,6 @@ from paytrail.llm.text import Words, blocks, mix, split_words
 WORDS = 5
 BANDS, ROWS = 25, 5
 BINS = BANDS * ROWS
-#: Centres of each bucket after the first round; buckets of so many members are then compared in full.
-HUBS = 8
 
 _EDGES = np.array([(i << 64) // BINS for i in range(BINS)], np.uint64)
 _ORDER = np.array([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
@@ -81,34 +79,66 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _stars(members: DataFrame, hubs: int) -> DataFrame:
-    """(id, size, bucket, hub, hub_size): each member with the `hubs` members of its bucket that share most buckets with others."""
+def _stars(members: DataFrame) -> DataFrame:
+    """(id, size, bucket, hub, hub_size): each member with the member of its bucket that shares most buckets with others."""
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     weight = members.join(shared, "bucket").groupBy("id").agg(F.sum("n").alias("weight"))
-    ranked = Window.partitionBy("bucket").orderBy(F.desc("weight"), "id")
     centres = (
-        members.join(shared, "bucket", "left_semi").join(weight, "id").withColumn("rank", F.row_number().over(ranked))
-        .where(F.col("rank") <= hubs).select("bucket", F.col("id").alias("hub"), F.col("size").alias("hub_size"))
+        members.join(shared, "bucket", "left_semi").join(weight, "id")
+        .groupBy("bucket").agg(F.min(F.struct(-F.col("weight"), "id", "size")).alias("first"))
+        .select("bucket", F.col("first.id").alias("hub"), F.col("first.size").alias("hub_size"))
     )
     return members.join(centres, "bucket")
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the full shingle sets of both texts of each pair (id, hub)."""
+    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    return pairs.join(sets, "id").join(hubs, "hub")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (id, hub) whose full shingle sets are alike enough."""
-    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     return (
-        pairs.join(sets, "id").join(hubs, "hub")
+        _with_sets(pairs, sets)
         .select("id", "hub", common.alias("common"), (F.size("shingles") + F.size("hub_shingles") - common).alias("all"))
         .where(F.expr(f"100 * common >= {percent} * all")).select("id", "hub")
     )
 
 
-def _together(starred: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add whether a member and its centre are one document or connected already."""
+def _with_components(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the components of both texts of each pair (id, hub); a text without links is its own."""
     theirs = roots.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
-    same = (F.col("id") == F.col("hub")) | F.coalesce(F.col("component") == F.col("hub_component"), F.lit(False))
-    return starred.join(roots.withColumnRenamed("node", "id"), "id", "left").join(theirs, "hub", "left").withColumn("together", same)
+    joined = pairs.join(roots.withColumnRenamed("node", "id"), "id", "left").join(theirs, "hub", "left")
+    return joined.withColumns({"component": F.coalesce("component", "id"), "hub_component": F.coalesce("hub_component", "hub")})
+
+
+def _unexplained(compared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (id, hub) of unconnected texts around one centre that may be alike though no centre links them.
+
+    Shingles that the centre lacks come first in a common order of all texts
+    around it. Two texts that are alike enough then share a shingle near the
+    front of both, so that texts edited independently do not meet.
+    """
+    placed = _with_components(compared, roots)
+    loose = placed.where("component <> hub_component").select("hub").distinct()
+    ordered = F.concat(F.array_except("shingles", "hub_shingles"), F.array_intersect("shingles", "hub_shingles"))
+    front = F.slice(ordered, 1, F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1)
+    fronts = stored(
+        _with_sets(placed.join(loose, "hub", "left_semi"), sets)
+        .select("hub", "id", "size", "component", F.posexplode(front).alias("at", "shingle")), "fronts",
+    )
+    mixed = fronts.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    fronts = fronts.join(mixed.select("hub", "shingle"), ["hub", "shingle"], "left_semi")
+    left, right = fronts.alias("l"), fronts.alias("r")
+    alike = f"{100 + percent} * least(l.size - l.at, r.size - r.at) >= {percent} * (l.size + r.size)"
+    met = F.expr(f"l.hub = r.hub and l.shingle = r.shingle and l.component < r.component and {alike}")
+    return left.join(right, met).select(F.col("l.id").alias("id"), F.col("r.id").alias("hub")).distinct()
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return stored(components(links.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "components")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -132,19 +162,22 @@ def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     members = stored(members.join(shared, "bucket", "left_semi"), "members")
     ends = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(texts.join(ends, "doc_id", "left_semi").mapInArrow(_shingles, "id bigint, shingles array<bigint>"), "shingles")
-    links, hubs = None, 1
+    starred = stored(_stars(members), "stars")
+    compared = starred.where("id <> hub").select("id", "size", "hub").distinct()
     roots = sketches.sparkSession.createDataFrame([], "node bigint, component bigint")
+    links = sketches.sparkSession.createDataFrame([], "id bigint, hub bigint")
+    close = f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)"
     while True:
-        starred = _stars(members, hubs)
-        close = f"100 * least(size, hub_size) >= {percent} * greatest(size, hub_size)"
-        pairs = _together(starred.where(close), roots).where("not together").select("id", "hub").distinct()
+        pairs = _with_components(starred.where(close), roots).where("component <> hub_component").select("id", "hub").distinct()
         found = stored(_confirmed(pairs, sets, percent), "confirmed")
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
-        roots = stored(components(links.select(F.col("id").alias("a"), F.col("hub").alias("b"))), "components")
-        settled = _together(starred, roots).groupBy("bucket", "id", "size").agg(F.max("together").alias("settled"))
-        members, hubs = stored(settled.where("not settled").select("id", "size", "bucket"), "members"), HUBS
+        links = links.unionByName(found)
+        roots = _roots(links)
+        starred = stored(_stars(_with_components(starred, roots).where("component <> hub_component").select("id", "size", "bucket")), "stars")
+    found = stored(_confirmed(_unexplained(compared, roots, sets, percent), sets, percent), "confirmed")
+    if not found.isEmpty():
+        roots = _roots(links.unionByName(found))
     roots = roots.withColumnRenamed("node", "id")
     groups = groups.join(roots, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
