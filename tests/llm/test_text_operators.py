@@ -95,6 +95,18 @@ def test_near_duplicates_equal_all_pairs(spark):
     }
 
 
+def test_links_that_no_centre_explains_are_found(spark):
+    """Text 2 was edited from text 1, which was edited from the centre 0; text 3 from the centre, elsewhere."""
+    centre = set(range(1, 101))
+    once = centre - set(range(1, 8)) | set(range(201, 208))
+    twice = once - set(range(8, 14)) | set(range(208, 214))
+    apart = centre - set(range(20, 34)) | set(range(301, 315))
+    sets = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate([centre, once, twice, apart])], "id bigint, shingles array<bigint>")
+    compared = spark.createDataFrame([(i, 100, 0) for i in (1, 2, 3)], "id bigint, size bigint, hub bigint")
+    roots = spark.createDataFrame([(0, 0), (1, 0)], "node bigint, component bigint")
+    assert near_duplicates._unexplained(compared, roots, sets, 85).collect() == [(1, 2)]
+
+
 def test_repeated_passages_equal_all_windows(spark):
     texts = invented_texts(4, 120)
     seen, want = set(), {}
