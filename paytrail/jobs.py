@@ -22,6 +22,7 @@ from paytrail.plans import maintenance, metrics, quality, serving
 from paytrail.plans.flow import PaymentRun, version_report
 from paytrail.sinks import tables as sinks
 from paytrail.sources import cdc, tables
+from paytrail.vocab import ALLOWED_CURRENCIES, ALLOWED_SOURCES
 
 # Parameters of the registered reports over the stored tables, which end
 # where the live window (February 2024) begins.
@@ -44,6 +45,24 @@ def payment_run(spark: SparkSession, folder: str, stage: bool = True, **kw) -> P
     )
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame into a new folder and read it back."""
+    path = sess.run_folder(spark := df.sparkSession, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _write_history_and_current(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write history rows, then the open ones as current state, into new
+    tables; returns both as read back."""
+    paths = [sess.run_folder(spark, name) for name in ("history", "current")]
+    sinks.write_history(history, paths[0])
+    stored = sinks.read_partitioned(spark, paths[0], schema=history.schema).select(*tables.HISTORY_COLUMNS)
+    current = sinks.current_rows(stored)
+    sinks.write_current(current, paths[1])
+    return stored, spark.read.schema(current.schema).parquet(paths[1])
+
+
 # --- decoding and validation ------------------------------------------------
 
 
@@ -76,6 +95,10 @@ def schema_evolution(spark, folder):
     return decode.schema_evolution_view(payment_run(spark, folder, stage=False).decoded)
 
 
+def message_schema_drift(spark, folder):
+    return decode.schema_drift(tables.spread(tables.raw_messages(spark, folder)))
+
+
 def tokenize_pii(spark, folder, salt: str = ""):
     run = payment_run(spark, folder, stage=False)
     return decode.tokenize_pii(run.decoded.filter("decoded"), salt).select(
@@ -171,12 +194,7 @@ def history_sink(spark, folder):
 def current_sink(spark, folder):
     """History rows first, then the open rows to a new current table."""
     run = payment_run(spark, folder)
-    hist_path = sess.run_folder(spark, "history")
-    cur_path = sess.run_folder(spark, "current")
-    sinks.write_history(sinks.history_rows(run.changelog), hist_path)
-    hist = sinks.read_partitioned(spark, hist_path)
-    sinks.write_current(sinks.current_rows(hist), cur_path)
-    return spark.read.parquet(cur_path).select(*tables.CURRENT_COLUMNS)
+    return _write_history_and_current(spark, sinks.history_rows(run.changelog))[1]
 
 
 def processed_feed(spark, folder):
@@ -220,9 +238,8 @@ def late_event_routing(spark, folder):
 
 def late_correction(spark, folder):
     run = payment_run(spark, folder)
-    flagged = late.route_late(late.watermarks(run.enriched))
-    corrected = late.late_correction(run, flagged)
-    return version_report(corrected, ("corrected",))
+    affected = _written(late.late_keys(run.enriched), "late_keys")
+    return version_report(late.late_correction(run, affected), ("corrected",))
 
 
 # --- change records ---------------------------------------------------------
@@ -232,12 +249,45 @@ def cdc_unwrap(spark, folder):
     return cdc.unwrap(tables.cdc_changes(spark, folder))
 
 
+def _payment_topic(spark, folder):
+    return _written(cdc.payment_topic(cdc.unwrap(tables.cdc_changes(spark, folder))), "payment_topic")
+
+
 def cdc_to_payment_topic(spark, folder):
-    return cdc.to_payment_messages(cdc.unwrap(tables.cdc_changes(spark, folder)))
+    """Write the change records as a raw payment topic and return its messages."""
+    return _payment_topic(spark, folder).select("key", "value", "lsn")
+
+
+def cdc_payment_history(spark, folder):
+    """Run the payment job over the topic written from change records: dead
+    letters, history and current state are written; returns the versions."""
+    sess.apply_job_conf(spark)
+    run = PaymentRun(
+        spark, _payment_topic(spark, folder), tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder),
+        stage_dir=sess.run_folder(spark, "enriched"),
+    )
+    sinks.write_dead_letters(run.dead_letter_rows, sess.run_folder(spark, "dead_letters"))
+    _write_history_and_current(spark, sinks.history_rows(run.changelog))
+    return version_report(run.versions)
 
 
 def dlq_replay(spark, folder):
-    return maintenance.dlq_replay(tables.dead_letters(spark, folder))
+    """Validate stored dead letters under wider vocabularies. Those now valid
+    run through the history job into new history and current tables; the
+    dead-letter table is written anew without them."""
+    sess.apply_job_conf(spark)
+    letters = tables.dead_letters(spark, folder)
+    replayed = _written(maintenance.dlq_replay(letters), "replayed")
+    run = PaymentRun(
+        spark, _written(maintenance.replay_messages(replayed), "replay_topic"),
+        tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder),
+        sources=ALLOWED_SOURCES + maintenance.REPLAY_EXTRA_SOURCES,
+        currencies=ALLOWED_CURRENCIES + maintenance.REPLAY_EXTRA_CURRENCIES,
+        stage_dir=sess.run_folder(spark, "enriched"),
+    )
+    _write_history_and_current(spark, sinks.history_rows(run.changelog))
+    sinks.write_dead_letters(maintenance.still_failing(letters, replayed), sess.run_folder(spark, "dead_letters"))
+    return replayed
 
 
 # --- stored-table resolution and serving -----------------------------------
@@ -267,6 +317,10 @@ def current_by_status(spark, folder):
     return serving.current_by_status(tables.current_log(spark, folder), PERIOD_START)
 
 
+def payment_durations(spark, folder):
+    return serving.payment_durations(tables.history_log(spark, folder))
+
+
 def merchant_totals(spark, folder):
     return serving.merchant_totals(tables.history_log(spark, folder), PERIOD_START, PERIOD_END)
 
@@ -379,12 +433,20 @@ def compact_current(spark, folder):
     return maintenance.compact_current(spark, tables.current_log(spark, folder), path)
 
 
+def repair_history(spark, folder):
+    """Write the repaired history and a current state that agrees with it to
+    new tables; the old ones stay as they are."""
+    return _write_history_and_current(spark, maintenance.repair_history(tables.history_log(spark, folder)))[0]
+
+
 def retain_history(spark, folder):
-    return maintenance.retain_history(tables.history_log(spark, folder), RETENTION_AS_OF)
+    path = sess.run_folder(spark, "history_retained")
+    return maintenance.retain_history(tables.history_log(spark, folder), RETENTION_AS_OF, path)
 
 
 def retain_dead_letters(spark, folder):
-    return maintenance.retain_dead_letters(tables.dead_letters(spark, folder), RETENTION_AS_OF)
+    path = sess.run_folder(spark, "dead_letters_retained")
+    return maintenance.retain_dead_letters(tables.dead_letters(spark, folder), RETENTION_AS_OF, path)
 
 
 def tier_and_archive(spark, folder):

@@ -161,3 +161,42 @@ def tokenize_pii(decoded: DataFrame, salt: str = "", columns=("payer_id", "payee
             F.when(v.isNull() | (v == "") | v.rlike(r"^TOK-[0-9A-F]{16}$"), v).otherwise(token),
         )
     return out
+
+
+#: The agreed event schema: the JSON types that each top-level key may have.
+AGREED_TYPES = {
+    "event_id": ("string",), "payment_id": ("string",), "source_system": ("string",), "event_type": ("string",),
+    "amount": ("string",), "currency": ("string",), "status": ("string",),
+    "event_ts": ("number",), "ingestion_ts": ("number",),
+    "payer_id": ("string", "null"), "payee_id": ("string", "null"), "merchant_id": ("string", "null"),
+    "card_token": ("string", "null"), "metadata": ("object",),
+}
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    named = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+    return F.coalesce(*[F.when(kind == k, v) for k, v in named.items()], F.lit("number"))
+
+
+def schema_drift(raw: DataFrame) -> DataFrame:
+    """Per source, top-level key and JSON type: how many raw messages have it,
+    when it was first and last seen, and whether the event schema agrees. A
+    mandatory key that a message lacks counts as type 'missing'. Messages
+    that are no JSON object are left out."""
+    event = F.try_parse_json(F.col("value").cast("string")).try_cast("map<string,variant>")
+    fields = F.transform(F.map_entries(event), lambda e: F.struct(
+        e["key"].alias("field"), _json_type(e["value"]).alias("json_type"), F.try_variant_get(e["value"], "$", "string").alias("text")))
+    mandatory = F.array(*[F.lit(k) for k, types in AGREED_TYPES.items() if types in (("string",), ("number",))])
+    seen = raw.select("timestamp", F.inline(F.array(F.struct(fields.alias("fields")))))
+    source = F.filter("fields", lambda f: (f["field"] == "source_system") & (f["json_type"] == "string"))
+    missing = F.transform(F.array_except(mandatory, F.col("fields.field")), lambda k: F.struct(k.alias("field"), F.lit("missing").alias("json_type")))
+    present = F.transform("fields", lambda f: F.struct(f["field"].alias("field"), f["json_type"].alias("json_type")))
+    agreed = F.struct("field", "json_type").isin(*[F.struct(F.lit(k), F.lit(t)) for k, types in AGREED_TYPES.items() for t in types])
+    return (
+        seen.filter("fields is not null")
+        .select("timestamp", F.get(source, F.lit(0))["text"].alias("source_system"), F.inline(F.concat(present, missing)))
+        .groupBy("source_system", "field", "json_type")
+        .agg(F.count("*").alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+        .withColumn("agreed", agreed)
+    )

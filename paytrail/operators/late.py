@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.operators import scd2
+from paytrail.sinks.tables import history_rows
 from paytrail.vocab import WATERMARK_DELAY_MS
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -53,29 +54,32 @@ def split_late(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.filter(~F.col("is_late")), flagged.filter(F.col("is_late"))
 
 
-def late_correction(run, flagged: DataFrame) -> DataFrame:
-    """The corrected history: keys with any late valid event take their
-    versions from the event-time history over all their events; the other
-    keys keep their arrival-order versions. ``corrected`` marks the former.
+def late_keys(enriched: DataFrame) -> DataFrame:
+    """The payments with any late event."""
+    return route_late(watermarks(enriched)).filter("is_late").select(*scd2.KEY).distinct()
 
-    ``run`` is a :class:`paytrail.plans.flow.PaymentRun`; ``flagged`` its
-    enriched events with ``is_late``."""
-    affected = flagged.filter("is_late").select(*scd2.KEY).distinct()
-    kept = run.versions.join(affected, list(scd2.KEY), "left_anti").withColumn(
-        "corrected", F.lit(False)
-    )
-    fixed = run.event_time_versions.join(affected, list(scd2.KEY), "left_semi").withColumn(
-        "corrected", F.lit(True)
-    )
-    return kept.unionByName(fixed)
+
+def late_correction(run, affected: DataFrame) -> DataFrame:
+    """The corrected history: ``affected`` payments take their versions from
+    the event-time history over all their events; the others keep their
+    arrival-order versions. ``corrected`` marks the former.
+
+    ``run`` is a :class:`paytrail.plans.flow.PaymentRun`. Events are parted
+    by payment first, so that each is versioned once."""
+    def versions(how: str, event_time: bool) -> DataFrame:
+        events = run.enriched.join(affected, list(scd2.KEY), how)
+        found = scd2.scd2_versions(events, "clock_ms", scd2.KEY, run.memory_ms, run.chunk_bits, event_time_order=event_time)
+        return found.withColumn("corrected", F.lit(event_time))
+
+    return versions("left_anti", False).unionByName(versions("left_semi", True))
 
 
 def rewrite_affected(stored: DataFrame, corrected: DataFrame) -> DataFrame:
-    """A stored history with only the affected keys' rows replaced: the rows
-    of unaffected keys pass through untouched."""
-    affected = corrected.filter("corrected").select(*scd2.KEY).distinct()
-    untouched = stored.join(affected, list(scd2.KEY), "left_anti")
-    return untouched.unionByName(corrected.filter("corrected").drop("corrected"), allowMissingColumns=True)
+    """A stored history in which only the corrected payments' rows are
+    replaced, by one row per version; the other rows pass through untouched."""
+    fixed = history_rows(corrected.filter("corrected"))
+    untouched = stored.join(fixed.select(*scd2.KEY).distinct(), list(scd2.KEY), "left_anti")
+    return untouched.select(*fixed.columns).unionByName(fixed)
 
 
 def continue_history(events: DataFrame, stored_final: DataFrame, clock: str = "clock_ms") -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytrail.operators import decode, resolve, validate
 from paytrail.sinks import tables as sinks
 from paytrail.sources.tables import CURRENT_COLUMNS, HISTORY_COLUMNS
-from paytrail.vocab import ALLOWED_CURRENCIES, ALLOWED_SOURCES, E_CURRENCY, E_SOURCE
+from paytrail.vocab import ALLOWED_CURRENCIES, ALLOWED_SOURCES, E_CURRENCY, E_SOURCE, RAW_TOPIC
 
 # Vocabulary additions the replay accepts by default.
 REPLAY_EXTRA_CURRENCIES = ("UZS", "BYN")
@@ -39,32 +39,55 @@ def _as_date(value) -> F.Column:
     return F.lit(value).cast("date") if not hasattr(value, "_jc") else value
 
 
-def retain_history(history_log: DataFrame, as_of) -> DataFrame:
+def _rewrite_months(table: DataFrame, keep, month, path: str) -> DataFrame:
+    """The rows of ``table`` that pass ``keep``. Only months that lose rows are
+    written anew, under ``path``; a fully expired month leaves nothing there,
+    and the other months are read from where they are."""
+    dated = table.withColumn("kept_month", F.coalesce(month, F.lit("")))
+    expired = ~F.coalesce(keep, F.lit(False))
+    months = [r.kept_month for r in dated.filter(expired).select("kept_month").distinct().collect()]
+    touched = F.col("kept_month").isin(months)
+    dated.filter(touched & ~expired).write.partitionBy("kept_month").parquet(path)
+    rewritten = table.sparkSession.read.schema(table.schema).parquet(path)
+    return dated.filter(~touched).select(*table.columns).unionByName(rewritten.select(*table.columns))
+
+
+def retain_history(history_log: DataFrame, as_of, path: str) -> DataFrame:
     """Rows kept three calendar years after the UTC date of their event
     (29 February plus three years is 28 February)."""
     keep = F.add_months(F.to_date("event_ts"), 36) > _as_date(as_of)
-    return history_log.filter(keep)
+    return _rewrite_months(history_log, keep, F.date_format("event_ts", "yyyy-MM"), path)
 
 
-def retain_dead_letters(dead_letters: DataFrame, as_of) -> DataFrame:
+def retain_dead_letters(dead_letters: DataFrame, as_of, path: str) -> DataFrame:
     """Dead letters kept 30 days after the UTC date they were received."""
-    return dead_letters.filter(F.date_add(F.to_date("received_at"), 30) > _as_date(as_of))
-
-
-def months_losing_rows(df: DataFrame, keep, month_of) -> DataFrame:
-    """The partition months in which the retention rule removes rows; only
-    these are rewritten."""
-    return df.filter(~keep).select(month_of.alias("month")).distinct()
-
-
-def apply_retention(spark: SparkSession, table_path: str, kept: DataFrame, months: list[str],
-                    month_col: str = "event_month") -> None:
-    """Overwrite only the given month partitions of a partitioned table with
-    their kept rows (dynamic partition overwrite); other months are untouched."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    kept.filter(F.col(month_col).isin(*months)).write.mode("overwrite").partitionBy(month_col).parquet(
-        table_path
+    keep = F.date_add(F.to_date("received_at"), 30) > _as_date(as_of)
+    return _rewrite_months(dead_letters, keep, F.date_format("received_at", "yyyy-MM"), path)
+
+
+def repair_history(history_log: DataFrame) -> DataFrame:
+    """The resolved history with versions numbered anew in event-time order
+    (ties: the stored version), closed intervals and one open version per
+    payment. Contents stay as stored.
+
+    A payment is numbered day by day and the days are then added up, so that
+    no task holds all versions of a busy payment."""
+    chunk = [*resolve.KEY, "_day"]
+    first_day = F.lit("0001-01-01").cast("date")
+    final = resolve.history_final(history_log).withColumn("_day", F.coalesce(F.to_date("event_ts"), first_day))
+    by_day = Window.partitionBy(*resolve.KEY).orderBy("_day")
+    days = final.groupBy(*chunk).agg(F.count("*").alias("_n"), F.min("event_ts").alias("_start")).select(
+        *[F.col(c).alias(f"_of_{c}") for c in chunk],
+        (F.sum("_n").over(by_day) - F.col("_n")).alias("_before"), F.lead("_start").over(by_day).alias("_next"),
     )
+    within = Window.partitionBy(*chunk).orderBy("event_ts", "version")
+    same_day = [final[c].eqNullSafe(days[f"_of_{c}"]) for c in chunk]
+    placed = final.withColumns({"_at": F.row_number().over(within), "_end": F.lead("event_ts").over(within)}).join(days, same_day)
+    end = F.coalesce("_end", "_next")
+    return placed.withColumns({
+        "version": (F.col("_before") + F.col("_at")).cast("long"), "effective_from": F.col("event_ts"), "effective_to": end,
+        "is_current": end.isNull().cast("int"), "processed_at": F.current_timestamp(),
+    }).select(*HISTORY_COLUMNS)
 
 
 def tier_of(as_of) -> F.Column:
@@ -116,22 +139,28 @@ def dlq_replay(
     )
 
 
-def replay_messages(replayed: DataFrame, topic: str = "payments.raw") -> DataFrame:
-    """Raw-topic messages for the dead letters that are now valid, keyed by
-    payment id, to send back through the history job; the event-id memory
-    and resolution keep a second replay from changing the history."""
-    valid = replayed.filter(F.col("new_error_code").isNull())
-    return valid.select(
+def replay_messages(replayed: DataFrame) -> DataFrame:
+    """Raw-topic records of the dead letters that are now valid, in the order
+    of their ingestion, to send back through the history job; the event-id
+    memory and resolution keep a second replay from changing the history."""
+    sent = F.get_json_object("payload", "$.ingestion_ts").try_cast("long")
+    valid = replayed.filter(F.col("new_error_code").isNull()).withColumn("_sent", sent)
+    return valid.repartitionByRange("_sent", "event_id", "payload").sortWithinPartitions("_sent", "event_id", "payload").select(
         F.col("payment_id").cast("binary").alias("key"),
         F.col("payload").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
+        F.lit(RAW_TOPIC).alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.timestamp_millis("_sent").alias("timestamp"),
     )
 
 
-def still_failing(replayed: DataFrame) -> DataFrame:
-    """Dead letters that fail again under the new vocabularies; they stay in
-    the dead-letter table."""
-    return replayed.filter(F.col("new_error_code").isNotNull())
+def still_failing(dead_letters: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The dead letters without those that a replay found valid."""
+    valid = replayed.filter(F.col("new_error_code").isNull()).select("event_id", "payload")
+    met = [dead_letters[c].eqNullSafe(valid[c]) for c in valid.columns]
+    retried = dead_letters["error_code"].isin(E_CURRENCY, E_SOURCE)
+    return dead_letters.join(valid, [retried, *met], "left_anti")
 
 
 def rebuild_summary(run) -> DataFrame:
@@ -200,3 +229,16 @@ RETAIN_DEAD_LETTERS_SQL = """
 SELECT * FROM dead_letters
 WHERE CAST(received_at AT TIME ZONE 'UTC' AS DATE) + INTERVAL 30 DAY > DATE '2024-03-01'
 """
+
+# Reference SQL (DuckDB) of the repaired history, without the time of the rewrite.
+REPAIR_HISTORY_SQL = """
+WITH f AS (
+  SELECT * FROM history_log QUALIFY row_number() OVER (
+    PARTITION BY payment_id, source_system, version
+    ORDER BY processed_at DESC, (effective_to IS NULL) ASC) = 1)
+SELECT * EXCLUDE (processed_at) REPLACE (
+  row_number() OVER w AS version, event_ts AS effective_from,
+  lead(event_ts IGNORE NULLS) OVER w AS effective_to,
+  CAST(lead(event_ts IGNORE NULLS) OVER w IS NULL AS INTEGER) AS is_current)
+FROM f WINDOW w AS (PARTITION BY payment_id, source_system ORDER BY event_ts NULLS FIRST, version)
+"""

@@ -7,7 +7,7 @@ Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.functions import parse_amount
@@ -57,6 +57,33 @@ def current_by_status(current_log: DataFrame, since, status: str = "COMPLETED")
     )
 
 
+def payment_durations(history_log: DataFrame, ends: tuple[str, ...] = ("COMPLETED", "FAILED")) -> DataFrame:
+    """Per source and UTC day of a payment's first version: how many payments
+    reached one of the ``ends`` and the exact percentiles of the seconds until
+    then. Payments that end before they start are left out.
+
+    Equal durations are counted first; ranks then come from running counts."""
+    moment = F.struct("version", F.unix_micros("event_ts").alias("at"))
+    payments = resolve.history_final(history_log).groupBy(*KEY).agg(
+        F.min(moment).alias("start"), F.min(F.when(F.col("status_normalized").isin(*ends), moment)).alias("end")
+    )
+    group = ["source_system", "day"]
+    counted = payments.select(
+        "source_system", F.to_date(F.timestamp_micros("start.at")).alias("day"), (F.col("end.at") - F.col("start.at")).alias("micros")
+    ).filter("micros >= 0").groupBy(*group, "micros").agg(F.count("*").alias("n"))
+    ranked = counted.withColumns({
+        "upto": F.sum("n").over(Window.partitionBy(*group).orderBy("micros")), "total": F.sum("n").over(Window.partitionBy(*group)),
+    })
+
+    def at(rank: str):
+        return F.max(F.expr(f"if({rank} > upto - n and {rank} <= upto, micros / 1e6D, null)"))
+
+    return ranked.groupBy(*group).agg(
+        F.max("total").alias("payments"), ((at("(total + 1) div 2") + at("total div 2 + 1")) / 2).alias("p50_s"),
+        at("(95 * total + 99) div 100").alias("p95_s"), at("(99 * total + 99) div 100").alias("p99_s"),
+    )
+
+
 def merchant_totals(history_log: DataFrame, start, end, status: str = "COMPLETED") -> DataFrame:
     """Per known merchant: payments whose newest version has ``status`` and an
     event time in ``[start, end)``, and the sum of their rouble amounts (text
@@ -259,3 +286,21 @@ FROM {_FINAL} a JOIN {_FINAL} b
   ON a.payment_id = b.payment_id AND a.source_system = b.source_system AND b.version = a.version + 1
 GROUP BY ALL
 """
+
+PAYMENT_DURATIONS_SQL = """
+WITH f AS (
+  SELECT * FROM history_log QUALIFY row_number() OVER (
+    PARTITION BY payment_id, source_system, version
+    ORDER BY processed_at DESC, (effective_to IS NULL) ASC) = 1),
+p AS (
+  SELECT source_system, arg_min(event_ts, version) AS start,
+         arg_min(event_ts, version) FILTER (status_normalized IN ('COMPLETED', 'FAILED')) AS finish
+  FROM f GROUP BY payment_id, source_system),
+d AS (
+  SELECT source_system, CAST(start AT TIME ZONE 'UTC' AS DATE) AS day,
+         (epoch_us(finish) - epoch_us(start)) / 1e6 AS s
+  FROM p WHERE finish >= start)
+SELECT source_system, day, count(*) AS payments, median(s) AS p50_s,
+       quantile_disc(s, 0.95) AS p95_s, quantile_disc(s, 0.99) AS p99_s
+FROM d GROUP BY ALL
+"""

@@ -59,33 +59,29 @@ EVENT_KEYS = (
 )
 
 
-def to_payment_messages(unwrapped: DataFrame) -> DataFrame:
-    """Raw payment messages: key is the payment id as UTF-8 (null without
-    one); value is the event JSON with explicit nulls and an empty metadata
-    object. ``lsn`` is kept so that a writer can keep a payment's order."""
+def payment_topic(unwrapped: DataFrame, partitions: int = 12) -> DataFrame:
+    """Raw-topic records of unwrapped changes, as a Kafka source delivers them.
+
+    The key is the payment id as UTF-8 (null without one); the value is the
+    event JSON with explicit nulls and an empty metadata object. Offsets rise
+    with ``lsn`` (ties: the change record's partition and offset), so that a
+    payment's messages arrive in the order of its changes; ``lsn`` is kept."""
+    order = ("lsn", "partition", "offset")
     body = F.struct(
         *[F.col(c) for c in EVENT_KEYS],
         F.create_map().cast("map<string,string>").alias("metadata"),
     )
-    return unwrapped.select(
+    return unwrapped.repartitionByRange(*order).sortWithinPartitions(*order).select(
         F.col("payment_id").cast("binary").alias("key"),
         F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+        F.lit(RAW_TOPIC).alias("topic"),
+        F.pmod(F.xxhash64("payment_id"), F.lit(partitions)).cast("int").alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.timestamp_millis("ingestion_ts").alias("timestamp"),
         "lsn",
     )
 
 
-def write_payment_topic(messages: DataFrame, path: str, partitions: int = 12) -> None:
-    """Write messages as a raw-topic snapshot: hash-partitioned by key so a
-    payment stays in one partition, in ``lsn`` order within it."""
-    (
-        messages.repartition(partitions, "key")
-        .sortWithinPartitions("key", "lsn")
-        .withColumn("topic", F.lit(RAW_TOPIC))
-        .write.mode("overwrite")
-        .parquet(path)
-    )
-
-
 def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str = RAW_TOPIC) -> None:
     """Publish messages to a Kafka topic (needs the Kafka connector)."""
     (
