@@ -3,9 +3,8 @@
 How many sites carry a line is estimated by a HyperLogLog sketch for each
 line hash, merged by aggregation; lines whose estimate lies close to the
 threshold get an exact distinct count. Spread alone would also hit documents
-that were copied to many sites, so a second sketch counts a line's different
-surroundings: boilerplate stands between different lines each time, a line of
-a copied document between the same ones.
+that were copied to many sites, so a second sketch counts the different whole
+texts that hold a line: all exact copies of a document count as one.
 """
 
 from __future__ import annotations
@@ -25,28 +24,26 @@ def _lines(text: str = "text") -> F.Column:
 
 
 def widespread_lines(documents: DataFrame, site: str, sites: int) -> DataFrame:
-    """Hashes of non-blank lines that stand on `sites` sites or more, in surroundings that differ at least half of the time."""
+    """Hashes of non-blank lines that stand on `sites` sites or more, in as many different texts or more."""
     blank = F.xxhash64(F.lit(""))
     lines = (
-        documents.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), _lines().alias("lines"))
-        .select("site", F.posexplode("lines").alias("at", "line"), "lines").where(F.col("line") != blank)
-        .select("line", "site", F.xxhash64(F.get("lines", F.col("at") - 1), F.get("lines", F.col("at") + 1)).alias("around"))
+        documents.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.xxhash64("text").alias("whole"), F.array_distinct(_lines()).alias("lines"))
+        .select("site", "whole", F.explode("lines").alias("line")).where(F.col("line") != blank)
     )
-    repeated = stored(lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= sites), "repeated-lines")
+    repeated = stored(lines.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= sites).select("line"), "repeated-lines")
     lines = lines.join(repeated, "line")
     estimated = stored(
         lines.groupBy("line").agg(
             F.hll_sketch_estimate(F.hll_sketch_agg("site", PRECISION)).alias("sites"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("around", PRECISION)).alias("places"), F.max("n").alias("n"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("whole", PRECISION)).alias("texts"),
         ), "line-spread",
     )
-    needed = F.greatest(F.lit(sites), F.col("n") / 2)
-    low = F.least(F.col("sites") / sites, F.col("places") / needed)
+    low = F.least("sites", "texts") / sites
     near = estimated.where((low >= 1 - ERROR) & (low < 1 + ERROR)).select("line")
     exact = (
         lines.join(near, "line", "left_semi").groupBy("line")
-        .agg(F.countDistinct("site").alias("sites"), F.countDistinct("around").alias("places"), F.max("n").alias("n"))
-        .where((F.col("sites") >= sites) & (F.col("places") >= needed)).select("line")
+        .agg(F.countDistinct("site").alias("sites"), F.countDistinct("whole").alias("texts"))
+        .where(F.least("sites", "texts") >= sites).select("line")
     )
     return estimated.where(low >= 1 + ERROR).select("line").unionByName(exact)
 
@@ -54,6 +51,9 @@ def widespread_lines(documents: DataFrame, site: str, sites: int) -> DataFrame:
 def remove_widespread_lines(documents: DataFrame, site: str = "source", sites: int = 5) -> DataFrame:
     """The documents without boilerplate lines, and n_removed_lines.
 
+    A line is boilerplate when it stands on `sites` sites or more, in as many
+    different texts or more. Lines of a document that was copied unchanged
+    stay; those of copies that were edited differently may go.
     Lines are compared without outer spaces; blank lines stay. A null site
     counts as one site of its own. A null text stays null; a text made of
     boilerplate only becomes empty, and its row stays. Rows without doc_id

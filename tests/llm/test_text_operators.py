@@ -229,6 +229,16 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert {r.n_removed_lines for r in line_spread.remove_widespread_lines(table(spark, texts), sites=8).collect()} == {0}
 
 
+def test_fixed_blocks_go_however_often_a_document_with_them_was_copied(spark):
+    r = random.Random(12)
+    unique = lambda: " ".join(str(r.randrange(10**6)) for _ in range(6))
+    footer = "Contact us\nTerms of use\nAll rights reserved."
+    bodies = [f"{unique()}\n{unique()}" for _ in range(14)]
+    bodies += [bodies[0]] * 60
+    found = by_id(line_spread.remove_widespread_lines(table(spark, [f"{body}\n{footer}" for body in bodies]), sites=7))
+    assert [(found[i * 3].text, found[i * 3].n_removed_lines) for i in range(len(bodies))] == [(body, 3) for body in bodies]
+
+
 def test_mix_meets_budgets(spark):
     from pyspark.sql import functions as F
 
