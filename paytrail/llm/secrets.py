@@ -3,7 +3,8 @@
 Words of a language fall into few tokens of a vocabulary learnt on text,
 random characters into many. A string of mixed characters with few characters
 for each token is reported, unless it is a digest or an identifier of known
-form.
+form. In a path or an address, where readable parts surround it, the parts
+that together have too many tokens for their length are looked for.
 """
 
 from __future__ import annotations
@@ -12,10 +13,12 @@ import hashlib
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from paytrail.llm.bpe import Codec, codec
+from paytrail.llm.toxicity import segments
 
 SCHEMA = "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string, n_random bigint"
 
@@ -27,14 +30,19 @@ KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 KINDS = ("assign", "access", "hex", "random")
 
 #: Strings of 20 characters or more that may be random.
-LONG = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+LEAST_LENGTH = 20
+LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_LENGTH},}}")
 #: At least two of: a digit, a capital after a small letter, a small letter after a digit.
 MIXED = re.compile(r"(?=.*\d)(?=.*[A-Za-z])|[a-z][A-Z].*[a-z][A-Z]")
-#: Digests (32 to 128 hexadecimal digits of the usual lengths), UUIDs, and names joined by marks.
-KNOWN = re.compile(
-    r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
-    r"|(?i:[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12})|[-_=/+]*([A-Za-z]+|\d+)([-_=/+]+([A-Za-z]+|\d+))*[-_=/+]*"
+#: Digests (32 to 128 hexadecimal digits of the usual lengths) and UUIDs.
+DIGEST = (
+    r"(?i:[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32}"
+    r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![A-Za-z0-9])"
 )
+#: Digests, UUIDs, and names joined by marks.
+KNOWN = re.compile(DIGEST + r"|[-_=/+]*([A-Za-z]+|\d+)([-_=/+]+([A-Za-z]+|\d+))*[-_=/+]*")
+#: Parts of a string, each with the marks after it; digests and UUIDs are one part.
+PART = re.compile(rf"(?:({DIGEST})|([A-Za-z0-9]+))[-_=/+]*")
 #: Fewer characters for each token than this are not language.
 LEAST_RATIO = 2.2
 
@@ -50,12 +58,30 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+def _is_random(string: str, own: Codec, ratio: float) -> bool:
+    return bool(MIXED.search(string)) and not KNOWN.fullmatch(string) and len(string) < ratio * len(own.encode(string))
+
+
+def _random_parts(string: str, own: Codec, ratio: float) -> Iterator[tuple[int, int]]:
+    """(start, end) of neighbouring parts of a string that are random together, though the whole is not."""
+    parts = list(PART.finditer(string))
+    # A part counts for as much as its tokens exceed what its length allows; digests and UUIDs only separate.
+    excess = np.array([ratio * len(own.encode(p[2] or "")) - len(p[0]) for p in parts])
+    for first, last, _ in segments(excess):
+        start, end = parts[first].start(), max(parts[last - 1].end(1), parts[last - 1].end(2))
+        if end - start >= LEAST_LENGTH and _is_random(string[start:end], own, ratio):
+            yield start, end
+
+
 def random_spans(text: str, own: Codec, ratio: float = LEAST_RATIO) -> list[Span]:
-    """(start, kind, end) of strings with few characters for each token."""
-    return [
-        (m.start(), 3, m.end()) for m in LONG.finditer(text)
-        if MIXED.search(m[0]) and not KNOWN.fullmatch(m[0]) and len(m[0]) < ratio * len(own.encode(m[0]))
-    ]
+    """(start, kind, end) of strings with few characters for each token, also where they are part of a longer one."""
+    found = []
+    for m in LONG.finditer(text):
+        if _is_random(m[0], own, ratio):
+            found.append((m.start(), 3, m.end()))
+        elif MIXED.search(m[0]) and not KNOWN.fullmatch(m[0]):
+            found += [(m.start() + start, 3, m.start() + end) for start, end in _random_parts(m[0], own, ratio)]
+    return found
 
 
 def _joined(spans: list[Span]) -> str:

@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter
+from string import ascii_letters, digits
 
 import pytest
 from tokenizers import Tokenizer
@@ -180,6 +181,21 @@ def test_secrets_and_random_strings(spark, tokenizer):
     assert found[6].base_sha256 == hashlib.sha256(b"hex:0:24").hexdigest() and found[15].base_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_random_keys_are_found_inside_paths(tokenizer):
+    # The keys are made up for the test.
+    own, r = codec(tokenizer), random.Random(13)
+    before, after = "see /users/account/settings/password/reset/confirm/", "/summary/information/overview"
+    for alphabet in (ascii_letters + digits, ascii_letters + digits + "-_"):
+        found = 0
+        for _ in range(200):
+            key = "".join(r.choice(alphabet) for _ in range(24))
+            spans = secrets.random_spans(before + key + after, own)
+            found += any(start < len(before) + 3 and end > len(before) + 21 for start, _, end in spans)
+        assert found >= 180
+    assert secrets.random_spans("/archive/articles/2024/01/15/government-announces-new-policy-3a", own) == []
+    assert secrets.random_spans("/download/documents/reports/quarterly/attachments/information/9f86d081-884c-4d65-9a2f-eaa0c55ad015/summary/overview/download", own) == []
+
+
 def test_toxicity_on_held_out_documents(spark):
     r = random.Random(9)
     plain = ["".join(r.choice("aeioumnrst") for _ in range(r.randint(2, 8))) for _ in range(400)]
