@@ -39,8 +39,10 @@ DIGEST = (
     r"(?i:[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32}"
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?![A-Za-z0-9])"
 )
-#: Digests, UUIDs, and names joined by marks.
-KNOWN = re.compile(DIGEST + r"|[-_=/+]*([A-Za-z]+|\d+)([-_=/+]+([A-Za-z]+|\d+))*[-_=/+]*")
+#: A small, capital or capitalised word, or a number.
+WORD = r"(?:[A-Z]?[a-z]+|[A-Z]+|\d+)"
+#: Digests, UUIDs, and names made of words joined by marks.
+KNOWN = re.compile(rf"{DIGEST}|[-_=/+]*{WORD}(?:[-_=/+]+{WORD})*[-_=/+]*")
 #: Parts of a string, each with the marks after it; digests and UUIDs are one part.
 PART = re.compile(rf"(?:({DIGEST})|([A-Za-z0-9]+))[-_=/+]*")
 #: Fewer characters for each token than this are not language.

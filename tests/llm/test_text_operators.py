@@ -196,6 +196,15 @@ def test_random_keys_are_found_inside_paths(tokenizer):
     assert secrets.random_spans("/download/documents/reports/quarterly/attachments/information/9f86d081-884c-4d65-9a2f-eaa0c55ad015/summary/overview/download", own) == []
 
 
+def test_random_keys_without_digits_are_found(tokenizer):
+    # The keys are made up for the test.
+    own, r = codec(tokenizer), random.Random(14)
+    keys = ["".join(r.choice(ascii_letters) for _ in range(24)) for _ in range(200)]
+    assert sum(secrets.random_spans(f"see {key} here", own) == [(4, 3, 28)] for key in keys) >= 190
+    for name in ("getElementsByTagNameAndAttributeValue", "Some-Long_NAME/of_several-Words", "AbstractApplicationContextFactory"):
+        assert secrets.random_spans(name, own) == []
+
+
 def test_toxicity_on_held_out_documents(spark):
     r = random.Random(9)
     plain = ["".join(r.choice("aeioumnrst") for _ in range(r.randint(2, 8))) for _ in range(400)]
