@@ -28,7 +28,7 @@ SPACES = " \t\n\v\f\r"
 _SYMBOL = re.compile(r"[#*$%&|<>]")
 _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
 FEATURES = 14
-#: Lines of a labelled document that are learnt from, as one sequence.
+#: Lines of one learning sequence; longer labelled documents are cut into several.
 SEQUENCE = 64
 
 
@@ -70,7 +70,7 @@ def viterbi(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
 def fit(sequences: list[np.ndarray], labels: list[int], rounds: int = 80) -> tuple[np.ndarray, np.ndarray]:
     """Feature weights of each label and step scores by gradient ascent on the conditional likelihood.
 
-    A document's label stands for all its lines. Classes weigh the same.
+    A sequence's label stands for all its lines. Classes weigh the same.
     Without both classes every line is content.
     """
     if len(set(labels)) < 2:
@@ -129,16 +129,20 @@ def rate_documents(documents: DataFrame, labels: DataFrame, sample: int = 2000,
         known.where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 2)
     )
     learnt = documents.join(F.broadcast(chosen), "doc_id").select(
-        "quality", F.slice(F.split(F.coalesce("text", F.lit("")), "\n", -1), 1, SEQUENCE).alias("lines")
+        "quality", F.split(F.coalesce("text", F.lit("")), "\n", -1).alias("lines")
     )
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [features(lines).ravel() for lines in batch.column("lines").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("quality"), pa.array(rows, pa.list_(pa.float64()))], names=["quality", "features"])
-
-    rows = learnt.mapInArrow(described, "quality int, features array<double>").collect()
-    weights, steps = fit([np.array(r["features"]).reshape(-1, FEATURES) for r in rows], [r["quality"] for r in rows])
+            qualities, rows = [], []
+            for quality, lines in zip(batch.column("quality").to_pylist(), batch.column("lines").to_pylist(), strict=True):
+                whole = features(lines).astype(np.uint8)
+                rows += [whole[at : at + SEQUENCE].tobytes() for at in range(0, len(whole), SEQUENCE)]
+                qualities += [quality] * (len(rows) - len(qualities))
+            yield pa.RecordBatch.from_arrays([pa.array(qualities, pa.int32()), pa.array(rows, pa.binary())], names=["quality", "features"])
+
+    rows = learnt.mapInArrow(described, "quality int, features binary").collect()
+    weights, steps = fit([np.frombuffer(r["features"], np.uint8).reshape(-1, FEATURES) for r in rows], [r["quality"] for r in rows])
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -169,6 +169,16 @@ def test_line_labels_tell_content_from_boilerplate(spark):
     assert all((share > 0.5) == (i % 3 != 0) for i, share in zip(range(60, 120), shares, strict=True))
 
 
+def test_line_labels_learn_from_the_end_of_long_texts(spark):
+    r = random.Random(15)
+    prose = lambda n: "\n".join(" ".join(r.choice(["tree", "river", "walks", "slowly", "under", "a"]) for _ in range(14)) + "." for _ in range(n))
+    junk = lambda n: "\n".join(" ".join(r.choice(["BUY", "NOW", "$$$", "CLICK"]) + "!!" for _ in range(12)) for _ in range(n))
+    texts = [f"{prose(64)}\n{junk(70) if i % 2 else prose(70)}" for i in range(40)] + [junk(5) if i % 2 else prose(5) for i in range(20)]
+    labels = spark.createDataFrame([(i * 3, int(i % 2 == 0), 0) for i in range(40)], "doc_id bigint, quality int, toxic int")
+    found = by_id(line_labels.rate_documents(table(spark, texts), labels))
+    assert [found[i * 3].content_share > 0.5 for i in range(40, 60)] == [i % 2 == 0 for i in range(40, 60)]
+
+
 def test_secrets_and_random_strings(spark, tokenizer):
     # All credentials here are made up for the test.
     key, random_text = "AKIA" + "Q7" * 8, "xK9fT2qLw8ZrB4vN6mJ1cY5h"
