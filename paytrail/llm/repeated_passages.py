@@ -82,7 +82,8 @@ def remove_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     known = texts.where("doc_id is not null")
     digests = known.select(F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
     earliest = digests.groupBy("digest").agg(F.min("id").alias("first"))
-    copies = stored(digests.join(earliest, "digest").where("id > first").select("id").distinct(), "exact-copies")
+    # A document with several texts is a copy only if each of them is; otherwise the search finds what repeats.
+    copies = stored(digests.join(earliest, "digest").groupBy("id").agg(F.bool_and(F.col("id") > F.col("first")).alias("copy")).where("copy").select("id"), "exact-copies")
     anchors = known.mapInArrow(_hashed(size, size), "block bigint, id bigint")
     index = anchors.groupBy("block").agg(F.min("id").alias("first"))
     probes = known.mapInArrow(_hashed(size, 1), "block bigint, id bigint")

@@ -122,6 +122,13 @@ def test_repeated_passages_equal_all_windows(spark):
     assert {i: tuple(r)[1:] for i, r in by_id(repeated_passages.remove_repeats(table(spark, texts))).items()} == want
 
 
+def test_a_copy_does_not_take_other_texts_of_its_document_along(spark):
+    first, second = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    docs = spark.createDataFrame([(1, first), (2, first), (2, second), (3, f"before {second} after")], "doc_id bigint, text string")
+    found = repeated_passages.remove_repeats(docs).collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept_text) for r in found) == [(1, 0, first), (2, 0, second), (2, 60, ""), (3, 60, "before after")]
+
+
 def test_fingerprints_follow_the_next_document(spark):
     texts = [t or "" for t in invented_texts(5, 80)]
     found = by_id(fingerprints.fingerprint_documents(table(spark, texts)))
