@@ -10,6 +10,7 @@ from string import ascii_letters, digits
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from paytrail.llm import fingerprints, line_labels, line_spread, mixing, near_duplicates, repeated_passages, secrets, token_counts, token_reuse, toxicity
 from paytrail.llm.bpe import codec
 
@@ -96,6 +97,14 @@ def test_near_duplicates_equal_all_pairs(spark):
     }
 
 
+def test_the_pipeline_drops_duplicates_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = ["edited" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+    docs = table(spark, [" ".join(words), " ".join(edited)])  # 176 of 216 shingles are common, 0.81
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 2
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
+
+
 def test_links_that_no_centre_explains_are_found(spark):
     """Text 2 was edited from text 1, which was edited from the centre 0; text 3 from the centre, elsewhere."""
     centre = set(range(1, 101))
