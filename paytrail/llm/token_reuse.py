@@ -28,56 +28,66 @@ SIZES = (256, 2048, 16384)
 
 
 class ChunkEncoder:
-    """Encodes texts chunk by chunk, keeping the tokens of up to `memory` bytes of chunks seen."""
+    """Encodes texts chunk by chunk, keeping chunks seen and their tokens in up to `memory` bytes."""
+
+    #: Bytes that a kept chunk takes besides its text and ids.
+    OVERHEAD = 400
 
     def __init__(self, own: Codec, memory: int) -> None:
         self.own, self.memory, self.held = own, memory, 0
-        self.seen: OrderedDict[bytes, tuple[list[int], np.ndarray]] = OrderedDict()
+        self.seen: OrderedDict[bytes, np.ndarray] = OrderedDict()
         self.reused = 0
 
-    def _chunk(self, piece: bytes) -> tuple[list[int], np.ndarray]:
-        found = self.seen.get(piece)
-        if found is not None:
+    def _chunk(self, piece: bytes) -> np.ndarray:
+        ids = self.seen.get(piece)
+        if ids is not None:
             self.reused += 1
             self.seen.move_to_end(piece)
-            return found
-        ids = self.own.encode(piece.decode())
-        found = self.seen[piece] = (ids, self.own.starts(ids))
-        self.held += len(piece)
-        while self.held > self.memory and len(self.seen) > 1:
-            self.held -= len(self.seen.popitem(last=False)[0])
-        return found
+            return ids
+        ids = self._plain(piece)
+        self.seen[piece] = ids
+        self.held += len(piece) + ids.nbytes + self.OVERHEAD
+        while self.held > self.memory:
+            old, dropped = self.seen.popitem(last=False)
+            self.held -= len(old) + dropped.nbytes + self.OVERHEAD
+        return ids
+
+    def _plain(self, piece: bytes) -> np.ndarray:
+        return np.array(self.own.encode(piece.decode()), "<u4")
 
     def _agreed(self, data: bytes, base: int, starts: np.ndarray, tokens: range) -> int | None:
         """The first of `tokens` that begins where the text may be cut."""
         return next((i for i in tokens if self.own.is_cut(data, base + int(starts[i]))), None)
 
-    def encode(self, data: bytes, ends: list[int]) -> list[int]:
-        """Token ids of a text whose chunks end at `ends`."""
-        ids: list[int] = []
-        begin, kept = 0, 0  # ids[kept:] are the tokens of data[begin:at] by the last chunk
-        starts, at = np.zeros(1, np.int64), 0
+    def encode(self, data: bytes, ends: list[int]) -> np.ndarray:
+        """Token ids of a text whose chunks end at `ends`.
+
+        A join that finds no place to end in the next chunk stays open until
+        a later chunk has one, so that no stretch is encoded more than twice.
+        """
+        parts: list[np.ndarray] = []
+        at, begin, starts = 0, 0, np.zeros(1, np.int64)  # the last part's tokens begin at begin + starts
+        window = None  # where the open join begins
         for end in ends:
-            following, places = self._chunk(data[at:end])
-            if at == 0:
-                ids, starts, begin, kept = list(following), places, 0, 0
-            elif self.own.is_cut(data, at):
-                kept, begin, starts = len(ids), at, places
-                ids += following
-            else:
+            ids = self._chunk(data[at:end])
+            places = self.own.starts(ids)
+            if window is None and not self.own.is_cut(data, at):
                 left = self._agreed(data, begin, starts, range(len(starts) - 2, -1, -1)) or 0
-                right = self._agreed(data, at, places, range(1, len(places) - 1))
-                right = len(places) - 1 if right is None else right
                 window = begin + int(starts[left])
-                stop = at + int(places[right])
-                del ids[kept + left :]
-                seam = self.own.encode(data[window:stop].decode())
-                kept, begin = len(ids), window
-                ids += seam
-                ids += following[right:]
-                starts = np.concatenate([self.own.starts(seam)[:-1], places[right:] + at - window])
-            at = end
-        return ids
+                parts[-1] = parts[-1][:left]
+            if window is not None:
+                right = self._agreed(data, at, places, range(len(places) - 1))
+                if right is None and end < len(data):
+                    at = end
+                    continue
+                right = len(ids) if right is None else right
+                parts.append(self._plain(data[window : at + int(places[right])]))
+                ids, window = ids[right:], None
+                at += int(places[right])
+                places = places[right:] - places[right]
+            parts.append(ids)
+            at, begin, starts = end, at, places
+        return np.concatenate(parts) if parts else np.zeros(0, "<u4")
 
 
 def encode_documents(documents: DataFrame, tokenizer: str, memory: int = 1 << 25) -> DataFrame:
@@ -88,8 +98,8 @@ def encode_documents(documents: DataFrame, tokenizer: str, memory: int = 1 << 25
     as UTF-8. No special tokens are added; special strings inside a text are
     encoded as the token they stand for. A null text counts as empty. Repeated
     rows give repeated results, null ids are kept, other columns are ignored.
-    `memory` bounds the chunk text that a task keeps for reuse; chunks that
-    were dropped are encoded again, which never changes a result.
+    `memory` bounds the chunks and tokens that a task keeps for reuse; chunks
+    that were dropped are encoded again, which never changes a result.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +115,8 @@ def encode_documents(documents: DataFrame, tokenizer: str, memory: int = 1 << 25
                     cuts = dict.fromkeys(char_start(data, end - begin) for end in ends)
                     ids = encoder.encode(data, list(cuts))
                     counts.append(len(ids))
-                    digests.append(hashlib.sha256(np.asarray(ids, "<u4").tobytes()).hexdigest())
-                    decoded.append(hashlib.sha256(own.decode(ids)).hexdigest())
+                    digests.append(hashlib.sha256(ids.tobytes()).hexdigest())
+                    decoded.append(hashlib.sha256(own.decode(ids.tolist())).hexdigest())
                 yield pa.RecordBatch.from_arrays(
                     [block.column("doc_id"), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(decoded, pa.string())],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],

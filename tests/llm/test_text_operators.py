@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 from string import ascii_letters, digits
 
@@ -76,7 +77,32 @@ def test_any_chunking_gives_the_same_tokens(tokenizer):
         assert [i for part in token_counts.spliced_tokens(own, text, 64, 16) for i in part] == whole
         data = text.encode()
         ends = sorted({token_counts.char_start(data, r.randint(0, len(data))) for _ in range(8)} - {0} | {len(data)} - {0})
-        assert token_reuse.ChunkEncoder(own, 300).encode(data, ends) == whole
+        assert token_reuse.ChunkEncoder(own, 3000).encode(data, ends).tolist() == whole
+
+
+def test_kept_chunks_stay_within_memory(tokenizer):
+    own, r = codec(tokenizer), random.Random(4)
+    encoder = token_reuse.ChunkEncoder(own, 100_000)
+    data = " ".join("".join(r.choice(ascii_letters) for _ in range(6)) for _ in range(60_000)).encode()
+    tracemalloc.start()
+    ids = encoder.encode(data, [*range(2_000, len(data), 2_000), len(data)])
+    size = ids.nbytes
+    del ids
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert size > 5 * encoder.memory and encoder.held <= encoder.memory and held < 2 * encoder.memory
+
+
+def test_a_run_without_a_cut_is_encoded_in_linear_time(tokenizer):
+    """A stretch of letters without a break, as in a DNA sequence, made up at random."""
+    own, r = codec(tokenizer), random.Random(5)
+    text = "".join(r.choice("ACGT") for _ in range(300_000))
+    encoded = []
+    encoder = token_reuse.ChunkEncoder(own, 1 << 20)
+    plain = encoder._plain
+    encoder._plain = lambda piece: encoded.append(len(piece)) or plain(piece)
+    assert encoder.encode(text.encode(), [*range(2_000, len(text), 2_000), len(text)]).tolist() == own.encode(text)
+    assert sum(encoded) <= 2 * len(text)
 
 
 def test_near_duplicates_equal_all_pairs(spark):
