@@ -51,6 +51,10 @@ class Codec:
     def encode(self, text: str) -> list[int]:
         return self._encoding.encode(text, allowed_special="all")
 
+    def encode_plain(self, text: str) -> list[int]:
+        """Token ids when special strings inside the text are ordinary text."""
+        return self._encoding.encode_ordinary(text)
+
     def decode(self, ids: list[int]) -> bytes:
         return self._encoding.decode_bytes(ids)
 

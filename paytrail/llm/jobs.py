@@ -11,15 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paytrail.llm import fingerprints, line_labels, line_spread, mixing, near_duplicates, repeated_passages, secrets, token_counts, token_reuse, toxicity
+from paytrail.llm import (
+    alignment, collocations, fingerprints, line_labels, line_spread, mixing, near_duplicates, repeated_passages, secrets, simhash, token_counts, token_reuse, toxicity,
+)
 from paytrail.sources.tables import read_table
 
 #: Weights of the mix: long forms over short ones, English over other languages, sources alike.
 MIX_WEIGHTS = {"form": {"book": 2.0, "article": 2.0, "note": 1.0}, "lang": {"en": 3.0}}
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,3 +83,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without passages of 50 words or more that an earlier document holds."""
     return repeated_passages.remove_repeats(documents(spark, folder)).drop("kept_text")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most tightly bound phrases of each language."""
+    return collocations.collocations(documents(spark, folder))
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with SimHash fingerprints at most three bits apart."""
+    return simhash.similar_documents(documents(spark, folder))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up in every document."""
+    return alignment.align_tokenizers(documents(spark, folder), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
