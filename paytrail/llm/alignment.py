@@ -59,7 +59,8 @@ class Aligner:
             raise ValueError(f"{pieces} has tokens that go on over a space")
         self.bytes = [bytes([int(n[3:5], 16)]) if self.second.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.lengths = np.array([len(b) for b in self.bytes])
-        self.names = [str(i) for i in range(max(size, len(self.first.lengths)))]
+        names = [str(i) for i in range(max(size, len(self.first.lengths)))]
+        self.named = {after: np.array([n + after for n in names], object) for after in ",|;"}
         self.size = size
         self.stride = -(-len(self.first.lengths) // PARTS)
 
@@ -75,12 +76,23 @@ class Aligner:
             yield (a, b) if self.first.decode(a) == data == b"".join([self.bytes[i] for i in b]) else None
             start = stop + 1  # the next piece's space is the one that both tokenizers put before it
 
-    def cuts(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-        """Token indexes in both lists at which groups begin and end."""
+    def cuts(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token indexes on both sides at which groups begin and end."""
         ends_a = dict(zip(accumulate(self.first.lengths[a].tolist()), count(1)))
         ends_b = dict(zip(accumulate(self.lengths[b].tolist()), count(1)))
         shared = sorted(ends_a.keys() & ends_b.keys())
-        return [0, *map(ends_a.__getitem__, shared)], [0, *map(ends_b.__getitem__, shared)]
+        return tuple(np.array([0, *map(ends.__getitem__, shared)]) for ends in (ends_a, ends_b))
+
+    def described(self, a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> str:
+        """The ids of all groups as `a1,a2|b1;a3|b2,b3;`."""
+        text = np.empty(len(a) + len(b), object)
+        for ids, place, ends, last in (
+            (a, np.arange(len(a)) + np.repeat(cuts_b[:-1], np.diff(cuts_a)), cuts_a, "|"),
+            (b, np.arange(len(b)) + np.repeat(cuts_a[1:], np.diff(cuts_b)), cuts_b, ";"),
+        ):
+            text[place] = self.named[","][ids]
+            text[place[ends[1:] - 1]] = self.named[last][ids[ends[1:] - 1]]
+        return "".join(text.tolist())
 
     def pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """One number for a pair of ids; those of one part, and in it those of one first id, follow each other."""
@@ -108,18 +120,13 @@ class Aligner:
         for found in self.tokens(text):
             if found is None:
                 return self.align("")
-            a, b = found
-            cuts_a, cuts_b = self.cuts(a, b)
-            named_a, named_b = [self.names[i] for i in a], [self.names[i] for i in b]
-            groups = [
-                ",".join(named_a[i:j]) + "|" + ",".join(named_b[k:m])
-                for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])
-            ]
-            digest.update(((";" if sizes["a"] else "") + ";".join(groups)).encode())
-            new, n = self.links(np.array(a), np.array(b), np.array(cuts_a), np.array(cuts_b))
+            a, b = (np.array(ids) for ids in found)
+            cuts = self.cuts(a, b)
+            digest.update(((";" if sizes["a"] else "") + self.described(a, b, *cuts)[:-1]).encode())
+            new, n = self.links(a, b, *cuts)
             pairs, at = np.unique(np.concatenate([pairs, new]), return_inverse=True)
             times = np.bincount(at, np.concatenate([times, n]), len(pairs)).astype(np.int64)
-            sizes.update(a=len(a), b=len(b), groups=len(groups), links=int(n.sum()))
+            sizes.update(a=len(a), b=len(b), groups=len(cuts[0]) - 1, links=int(n.sum()))
         return sizes["a"], sizes["b"], sizes["groups"], sizes["links"], digest.hexdigest() if sizes["a"] else "", pairs, times
 
 
