@@ -46,8 +46,9 @@ def _words(pieces: pa.Array) -> tuple[pa.Array, pa.Array]:
 
 def _coded(texts: pa.Array, langs: np.ndarray) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
     """(distinct words, each word's place among them, its piece, its language) for blocks of whole pieces of the texts."""
-    split = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())), r"[.,;:!?\n\x0b\x0c\r]")
-    pieces, row = pc.list_flatten(split), pc.list_parent_indices(split).to_numpy()
+    split = pc.split_pattern_regex(pc.fill_null(texts, "").cast(pa.large_string()), r"[.,;:!?\n\x0b\x0c\r]")
+    # ascii_lower gives wrong results for slices of an array, which the texts may be and the pieces are not.
+    pieces, row = pc.ascii_lower(pc.list_flatten(split)), pc.list_parent_indices(split).to_numpy()
     upto = np.cumsum(pc.binary_length(pieces).to_numpy())
     start = 0
     while start < len(pieces):

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from paytrail.llm import collocations
+from paytrail.llm import collocations, text
 
 SCHEMA = "doc_id bigint, text string, lang string, phrase string, codes string, part string, n string"
 
@@ -16,9 +16,9 @@ def plain(rows, least, covered, top):
     found = []
     for lang in {r[1] or "und" for r in rows}:
         counts = Counter()
-        for text, own in rows:
+        for value, own in rows:
             if (own or "und") == lang:
-                for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")):
+                for piece in re.split(r"[.,;:!?\x0A-\x0D]", re.sub("[A-Z]", lambda m: m[0].lower(), value or "")):
                     w = re.findall(r"[^\x20\x09]+", piece)
                     counts.update(tuple(w[i : i + k]) for k in (1, 2, 3) for i in range(len(w) - k + 1))
         n = sum(c for p, c in counts.items() if len(p) == 1)
@@ -40,14 +40,15 @@ def test_collocations_equal_a_plain_count(spark, monkeypatch, seed, least, top,
     if small:  # several blocks and groups, also from few rows
         monkeypatch.setattr(collocations, "PIECE_BYTES", 200)
         monkeypatch.setattr(collocations, "COMBINED", 50)
+        monkeypatch.setattr(text, "BLOCK_BYTES", 900)
     r = random.Random(seed)
     words = ["pay", "Pay", "the", "fee", "é", "中文", "to", "x\x1fy", "a-b", "now", "bank", "of"]
     ends = [" ", " ", " ", " ", "  ", "\t", ", ", ".", "\n", "\r\n", "\x0b", ":", " "]
     rows = [(None, "en"), ("", None), (" \t", "en"), ("...", "de"), ("one", "fr")]
     line = "every page ends with this very line"
     for _ in range(120):
-        text = "".join(r.choice(words) + r.choice(ends) for _ in range(r.randint(0, 60)))
-        rows.append((text + r.choice(["", "\n" + line]), r.choice(["en", "en", "de", None])))
+        value = "".join(r.choice(words) + r.choice(ends) for _ in range(r.randint(0, 60)))
+        rows.append((value + r.choice(["", "\n" + line]), r.choice(["en", "en", "de", None])))
     table = spark.createDataFrame([(i, t, x, "a", "b", "c", "d") for i, (t, x) in enumerate(rows)], SCHEMA).repartition(4)
     found = sorted(tuple(row) for row in collocations.collocations(table, least, top=top).collect())
     assert found == plain(rows, least, 50, top)
