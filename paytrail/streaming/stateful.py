@@ -1,13 +1,18 @@
-"""The payment changelog as a stateful stream: keyed state per payment.
-
-Each key's state holds its current version (which never expires) and its
-remembered event ids with the clock at which they were stored. Every
-micro-batch hands a key its new events; they are sorted into arrival order,
-run through the id rule, the content rule and the numbering, and the
-resulting changelog rows are appended: the closing row of a version is
-emitted when its successor arrives. ``NoTimeout`` keeps late events, which
-are versioned like any other. State lives in the checkpoint (RocksDB), so a
-restart resumes exactly where the last committed batch left off.
+"""The payment changelog as a pair of stateful streams.
+
+Two keyed states follow each other, each in a streaming query of its own with
+a folder of admitted events between them. The first holds, for each event id of a
+payment, the clock at which the id was last admitted; it drops redeliveries.
+An id is compared only with its own earlier copies and never forgotten, so the
+result doesn't depend on how the input is split into micro-batches, nor on
+other events' clocks, and a batch touches only the ids it brings. The second
+holds each payment's current version, which never expires: events that change
+the content open the next version and close the current one.
+
+``NoTimeout`` keeps late events, which are versioned like any other. State
+lives in each query's checkpoint (RocksDB), and the folder lists only files of
+committed batches, so a restart resumes exactly where the last committed batch
+left off.
 
 This path pays one Python call per key and micro-batch; the batch path and
 the ``foreachBatch`` job stay in the JVM.
@@ -15,100 +20,94 @@ the ``foreachBatch`` job stay in the JVM.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from paytrail.operators import decode, enrich, scd2, validate
+from paytrail.session import make_folder
 from paytrail.vocab import EVENT_ID_MEMORY_MS
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-INPUT_COLUMNS = (
-    "payment_id", "source_system", "event_id", "offset", "partition", "clock_ms", "event_ts",
-    "field_hash", "event_type", "status_normalized", "processed_ts", "amount_rub", "merchant_id",
-)
-
 OUTPUT_SCHEMA = (
     "payment_id string, source_system string, version long, event_id string, event_type string, "
     "status_normalized string, event_ts long, effective_from long, effective_to long, "
     "processed_ts long, amount_rub string, merchant_id string, field_hash string, is_current int"
 )
 
-STATE_SCHEMA = (
+INPUT_SCHEMA = (
+    "payment_id string, source_system string, event_id string, offset long, partition int, clock_ms long, "
+    "event_ts long, field_hash string, event_type string, status_normalized string, processed_ts long, "
+    "amount_rub string, merchant_id string"
+)
+
+# What a version keeps of the event that opened it.
+VERSION_FIELDS = (
+    "event_id", "event_type", "status_normalized", "event_ts", "processed_ts", "amount_rub", "merchant_id", "field_hash",
+)
+
+VERSION_STATE_SCHEMA = (
     "version long, event_id string, event_type string, status_normalized string, event_ts long, "
-    "processed_ts long, amount_rub string, merchant_id string, field_hash string, "
-    "ids string, max_clock long"
+    "processed_ts long, amount_rub string, merchant_id string, field_hash string"
 )
 
 _OUT_COLS = [c.strip().split(" ")[0] for c in OUTPUT_SCHEMA.split(",")]
 
-# Remembered ids are dropped from state once they are this much older than
-# the newest clock seen for the key: the memory plus a margin for clocks that
-# arrive out of order.
-PRUNE_AFTER_MS = 2 * EVENT_ID_MEMORY_MS
 
+def _in_arrival_order(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = list(batches)
+    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    return events if len(events) < 2 else events.sort_values(["offset", "partition"], kind="stable")
 
-def make_changelog_fn(memory_ms: int = EVENT_ID_MEMORY_MS, prune_after_ms: int = PRUNE_AFTER_MS):
-    """The per-key state function of the stream."""
+
+def make_admission_fn(memory_ms: int = EVENT_ID_MEMORY_MS):
+    """The state function of one event id: passes on the copies that arrive
+    ``memory_ms`` or more after the last one passed on, by the clock."""
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        events = pd.concat(frames, ignore_index=True).sort_values(["offset", "partition"], kind="stable")
-        if state.exists:
-            s = state.get
-            cur = None if s[0] is None else {
-                "version": s[0], "event_id": s[1], "event_type": s[2], "status_normalized": s[3],
-                "event_ts": s[4], "processed_ts": s[5], "amount_rub": s[6], "merchant_id": s[7],
-                "field_hash": s[8],
-            }
-            ids = json.loads(s[9]) if s[9] else {}
-            max_clock = s[10]
-        else:
-            cur, ids, max_clock = None, {}, None
-        out = []
-        for e in events.itertuples(index=False):
-            clock = int(e.clock_ms)
-            max_clock = clock if max_clock is None else max(max_clock, clock)
-            seen = ids.get(e.event_id)
-            if seen is not None and clock - seen < memory_ms:
-                continue
-            ids[e.event_id] = clock
-            if cur is not None and cur["field_hash"] == e.field_hash:
-                continue
-            if cur is not None:
-                out.append(dict(cur, effective_from=cur["event_ts"], effective_to=int(e.event_ts), is_current=0))
-            cur = {
-                "version": 1 if cur is None else cur["version"] + 1,
-                "event_id": e.event_id, "event_type": e.event_type,
-                "status_normalized": e.status_normalized, "event_ts": int(e.event_ts),
-                "processed_ts": int(e.processed_ts), "amount_rub": e.amount_rub,
-                "merchant_id": e.merchant_id, "field_hash": e.field_hash,
-            }
-            out.append(dict(cur, effective_from=cur["event_ts"], effective_to=None, is_current=1))
-        ids = {i: t for i, t in ids.items() if max_clock - t < prune_after_ms}
-        state.update((
-            cur["version"], cur["event_id"], cur["event_type"], cur["status_normalized"],
-            cur["event_ts"], cur["processed_ts"], cur["amount_rub"], cur["merchant_id"],
-            cur["field_hash"], json.dumps(ids), max_clock,
-        ) if cur is not None else (None, None, None, None, None, None, None, None, None,
-                                   json.dumps(ids), max_clock))
-        if out:
-            frame = pd.DataFrame(out)
-            frame["payment_id"], frame["source_system"] = key[0], key[1]
-            frame["effective_to"] = frame["effective_to"].astype("Int64")
-            yield frame[_OUT_COLS]
+        events = _in_arrival_order(batches)
+        before = last = state.get[0] if state.exists else None
+        admitted = []
+        for clock in events["clock_ms"].tolist():
+            admitted.append(last is None or clock - last >= memory_ms)
+            last = clock if admitted[-1] else last
+        if last != before:
+            state.update((last,))
+        if any(admitted):
+            yield events if all(admitted) else events[admitted]
 
     return step
 
 
+def version_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The state function of one payment: changelog rows of its new versions."""
+    events = _in_arrival_order(batches)
+    version, *current = state.get if state.exists else (0, *[None] * len(VERSION_FIELDS))
+    out = []
+
+    def row(effective_to, is_current):
+        values = dict(zip(VERSION_FIELDS, current))
+        return dict(values, payment_id=key[0], source_system=key[1], version=version, effective_from=values["event_ts"],
+                    effective_to=effective_to, is_current=is_current)
+
+    for event in events[list(VERSION_FIELDS)].itertuples(index=False, name=None):
+        if version and event[-1] == current[-1]:
+            continue
+        if version:
+            out.append(row(event[VERSION_FIELDS.index("event_ts")], 0))
+        version, current = version + 1, event
+        out.append(row(None, 1))
+    if out:
+        state.update((version, *current))
+        yield pd.DataFrame(out, columns=_OUT_COLS).astype({"effective_to": "Int64"})
+
+
 def enriched_stream(raw_stream: DataFrame, fx_rates: DataFrame, merchant_dict: DataFrame,
                     spread_to: int | None = None) -> DataFrame:
     """Valid, enriched and hashed events of a raw-topic stream (stream-static
@@ -124,13 +123,20 @@ def enriched_stream(raw_stream: DataFrame, fx_rates: DataFrame, merchant_dict: D
     out = scd2.content_hash(out)
     return out.withColumn("clock_ms", F.col("processed_ts")).withColumn(
         "amount_rub", F.col("amount_rub").cast("string")
-    ).select(*INPUT_COLUMNS)
+    ).select(*[c.strip().split(" ")[0] for c in INPUT_SCHEMA.split(",")])
+
+
+def admitted_stream(events: DataFrame, memory_ms: int = EVENT_ID_MEMORY_MS) -> DataFrame:
+    """The events of an enriched stream without redeliveries."""
+    return events.groupBy(*scd2.KEY, "event_id").applyInPandasWithState(
+        make_admission_fn(memory_ms), INPUT_SCHEMA, "clock_ms long", "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def changelog_stream(events: DataFrame, memory_ms: int = EVENT_ID_MEMORY_MS) -> DataFrame:
-    """The changelog of an enriched event stream, by keyed state."""
-    return events.groupBy("payment_id", "source_system").applyInPandasWithState(
-        make_changelog_fn(memory_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def changelog_stream(admitted: DataFrame) -> DataFrame:
+    """The changelog of a stream of admitted events."""
+    return admitted.groupBy(*scd2.KEY).applyInPandasWithState(
+        version_step, OUTPUT_SCHEMA, VERSION_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
@@ -146,22 +152,27 @@ def as_report(changelog: DataFrame) -> DataFrame:
 
 def run_changelog_stream(spark: SparkSession, raw_stream: DataFrame, fx_rates: DataFrame,
                          merchant_dict: DataFrame, out_root: str, available_now: bool = True,
-                         spread_to: int | None = None):
-    """Start (or resume, from ``out_root``'s checkpoint) the stateful stream,
+                         spread_to: int | None = None) -> list[StreamingQuery]:
+    """Start (or resume, from the checkpoints under ``out_root``) both queries,
     appending changelog rows as Parquet under ``out_root/changelog``."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    rows = changelog_stream(enriched_stream(raw_stream, fx_rates, merchant_dict, spread_to))
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("path", os.path.join(out_root, "changelog"))
-        .option("checkpointLocation", os.path.join(out_root, "checkpoint"))
-        .outputMode("append")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-    q = writer.start()
-    if available_now:
-        q.awaitTermination()
-    return q
+
+    def started(rows: DataFrame, name: str) -> StreamingQuery:
+        writer = (
+            rows.writeStream.format("parquet")
+            .option("path", os.path.join(out_root, name))
+            .option("checkpointLocation", os.path.join(out_root, f"checkpoint-{name}"))
+            .outputMode("append")
+        )
+        query = writer.trigger(**({"availableNow": True} if available_now else {"processingTime": "5 seconds"})).start()
+        if available_now:
+            query.awaitTermination()
+        return query
+
+    between = os.path.join(out_root, "admitted")
+    make_folder(spark, between)
+    first = started(admitted_stream(enriched_stream(raw_stream, fx_rates, merchant_dict, spread_to)), "admitted")
+    return [first, started(changelog_stream(spark.readStream.schema(INPUT_SCHEMA).parquet(between)), "changelog")]
 
 
 def read_changelog(spark: SparkSession, out_root: str) -> DataFrame:

@@ -3,9 +3,11 @@ restart from the checkpoint, give the batch changelog."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from folders import data_dir
+from scenarios import HOUR, T0, event, fx_df, merchants_df, messages, raw_df
 from paytrail import jobs
 from paytrail.sources import tables
 from paytrail.streaming import stateful
@@ -46,3 +48,19 @@ def test_keyed_state_stream_on_odd_rows(spark):
     got = sorted(jobs.stream_scd2(spark, folder).select(*COLS).collect(), key=repr)
     want = sorted(jobs.scd2_changelog(spark, folder).select(*COLS).collect(), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("batches", [[3], [2, 1], [1, 1, 1]])
+def test_an_event_id_is_remembered_whatever_clocks_run_ahead(spark, tmp_path, batches):
+    """Event a comes again unchanged after event b, whose clock is 49 hours ahead."""
+    a = event(event_id="a", status="INITIATED", event_ts=T0, ingestion_ts=T0)
+    b = event(event_id="b", status="COMPLETED", event_ts=T0 + 1000, ingestion_ts=T0 + 49 * HOUR)
+    rows, out, at = messages([a, b, a]), str(tmp_path / "out"), 0
+    for i, n in enumerate(batches):
+        raw_df(spark, rows[at : at + n]).coalesce(1).write.parquet(str(tmp_path / "input" / f"batch{i}"))
+        at += n
+        # Each run is a restart from the checkpoint with one more batch of input.
+        stream = file_raw_stream(spark, str(tmp_path / "input" / "*"))
+        stateful.run_changelog_stream(spark, stream, fx_df(spark), merchants_df(spark), out)
+    found = stateful.read_changelog(spark, out).orderBy("version", F.desc("is_current")).collect()
+    assert [(r.version, r.event_id, r.is_current) for r in found] == [(1, "a", 1), (1, "a", 0), (2, "b", 1)]
