@@ -72,6 +72,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def matching(spark: SparkSession, pattern: str) -> list:
+    """Status of the files and folders that a path or pattern names, also in a store that only Spark reaches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(place) or [])
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, also in a store that only Spark reaches."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -31,10 +31,20 @@ FEED_COLUMNS = (
 )
 
 
+def empty_when_absent(history: DataFrame) -> DataFrame:
+    """History rows with '' for absent strings, as they are stored."""
+    return history.fillna("", list(EMPTY_WHEN_ABSENT))
+
+
 def history_rows(changelog: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """Changelog rows (epoch-ms times, decimal amounts) in the stored history
     format. ``processed_at`` is the insert time, ``current_timestamp()`` by
     default."""
+    return empty_when_absent(typed_rows(changelog, processed_at))
+
+
+def typed_rows(changelog: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """As :func:`history_rows`, with absent strings still null."""
     inserted = F.current_timestamp() if processed_at is None else processed_at
     exprs = {
         "event_ts": F.timestamp_millis("event_ts"),
@@ -47,8 +57,6 @@ def history_rows(changelog: DataFrame, processed_at: Column | None = None) -> Da
         "is_current": F.when(F.col("effective_to").isNull(), 1).otherwise(0).cast("int"),
         "processed_at": inserted,
     }
-    for c in EMPTY_WHEN_ABSENT:
-        exprs[c] = F.coalesce(F.col(c), F.lit(""))
     return changelog.select(*[exprs.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
 
 

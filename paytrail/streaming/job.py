@@ -8,13 +8,16 @@ feed, dead letters). Each micro-batch runs the batch operators inside
 * dimensions are re-read when older than ``refresh_seconds`` (an hour by
   default), so rate and merchant changes arrive without a restart;
 * new events continue the stored history: each key's current version and
-  remembered event ids come from the output of *earlier* batches only, so a
-  retried batch never sees its own half-written output;
+  remembered event ids come from the state that *earlier* batches left, so a
+  retried batch never sees its own half-written output. A batch reads only the
+  hash buckets of its own payments (see :mod:`paytrail.streaming.state`), not
+  the history;
 * every output is written under ``batch_id=<id>`` with overwrite, history
   before current; a retry replaces, never duplicates, and the engine commits
   the batch's offsets only after the function returns.
 
-Progress and offsets live in the checkpoint; the tables are the state.
+Progress and offsets live in the checkpoint, the keyed state in files beside
+the tables.
 """
 
 from __future__ import annotations
@@ -30,9 +33,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paytrail.operators import enrich, resolve, scd2, validate
 from paytrail.plans.flow import PaymentRun
+from paytrail.session import matching
 from paytrail.sinks import tables as sinks
 from paytrail.sources import tables
 from paytrail.sources.tables import HISTORY_COLUMNS
+from paytrail.streaming.state import PaymentState
 from paytrail.vocab import EVENT_ID_MEMORY_MS, RAW_TOPIC
 
 # The Kafka source's envelope, as the job reads it.
@@ -45,8 +50,6 @@ RAW_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampType()),
 ])
 
-SEEN_IDS_SCHEMA = "payment_id string, source_system string, event_id string, clock_ms bigint"
-
 
 def kafka_raw_stream(spark: SparkSession, bootstrap_servers: str, topic: str = RAW_TOPIC,
                      starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -70,7 +73,7 @@ def file_raw_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = _matching(spark, path)
+    files = matching(spark, path)
     if len(files) == 1 and files[0].isFile():
         # A file source watches folders, so a single file is picked out of its own.
         folder, name = os.path.split(path)
@@ -88,27 +91,22 @@ class OutputPaths:
     feed: str = field(init=False)
     dead_letters: str = field(init=False)
     dlq_feed: str = field(init=False)
-    seen_ids: str = field(init=False)
+    state: str = field(init=False)
+    staged: str = field(init=False)
     checkpoint: str = field(init=False)
 
     def __post_init__(self):
-        for name in ("history", "current", "feed", "dead_letters", "dlq_feed", "seen_ids", "checkpoint"):
+        for name in ("history", "current", "feed", "dead_letters", "dlq_feed", "state", "staged", "checkpoint"):
             setattr(self, name, os.path.join(self.root, name))
 
     def batch(self, table: str, batch_id: int) -> str:
         return os.path.join(getattr(self, table), f"batch_id={batch_id}")
 
 
-def _matching(spark: SparkSession, pattern: str) -> list:
-    """Status of the files and folders that a path or pattern names."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-    return list(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or [])
-
-
 def _has_data(spark: SparkSession, path: str) -> bool:
     """Whether any batch has committed a data file: a batch without rows, or
     one that stopped during its first write, leaves none."""
-    return any(_matching(spark, os.path.join(path, "batch_id=*", part)) for part in ("part-*", "*_month=*/part-*"))
+    return any(matching(spark, os.path.join(path, "batch_id=*", part)) for part in ("part-*", "*_month=*/part-*"))
 
 
 def read_committed(spark: SparkSession, path: str, before_batch: int | None = None) -> DataFrame | None:
@@ -134,6 +132,7 @@ class PaymentStreamJob:
         self.merchant_path = merchant_path
         self.refresh_seconds = refresh_seconds
         self.memory_ms = memory_ms
+        self.state = PaymentState(spark, self.paths.state)
         self._dims: tuple[float, DataFrame, DataFrame] | None = None
 
     # --- dimensions -------------------------------------------------------
@@ -159,14 +158,18 @@ class PaymentStreamJob:
             fx, merchants = self.dimensions()
             run = PaymentRun(self.spark, batch, fx, merchants, memory_ms=self.memory_ms)
             self.write_dead_letters(run, batch_id)
-            enriched = run.enriched_plan.persist()
-            try:
-                self.write_versions(enriched, batch_id)
-            finally:
-                enriched.unpersist()
+            self.write_versions(self.stage(run.enriched_plan, "enriched"), batch_id)
         finally:
             batch.unpersist()
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result of the running batch over that of the
+        one before and read it back. Later steps then plan over a plain table,
+        which for a small batch takes less time than planning from the start."""
+        path = os.path.join(self.paths.staged, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def write_dead_letters(self, run: PaymentRun, batch_id: int) -> None:
         invalid = run.invalid.persist()
         try:
@@ -178,43 +181,26 @@ class PaymentStreamJob:
         finally:
             invalid.unpersist()
 
-    def stored_history(self, batch_id: int, keys: DataFrame) -> DataFrame | None:
-        """The resolved history of earlier batches, for this batch's keys only.
-        The key filter comes before resolution (safe for key filters) as a
-        broadcast semi-join when the batch's key set is small."""
-        hist = read_committed(self.spark, self.paths.history, before_batch=batch_id)
-        if hist is None:
-            return None
-        mine = hist.join(keys, list(scd2.KEY), "left_semi")
-        return resolve.history_final(mine)
-
     def write_versions(self, enriched: DataFrame, batch_id: int) -> None:
-        keys = enriched.select(*scd2.KEY).distinct()
-        stored = self.stored_history(batch_id, keys)
-        seen = read_committed(self.spark, self.paths.seen_ids, batch_id) if stored is not None else None
+        stored, seen = self.state.before(batch_id, enriched)
         new_versions, closed, admitted, shared = scd2.continue_versions(
             enriched, stored, "clock_ms", memory_ms=self.memory_ms, remembered=seen,
             with_admitted=True,
         )
-        new_versions = new_versions.persist()
         inserted = F.current_timestamp()
-        history = sinks.history_rows(scd2.changelog(new_versions), inserted)
+        changes = sinks.typed_rows(scd2.changelog(new_versions), inserted)
         if closed is not None:
-            closed_rows = closed.withColumn(
-                "effective_to", F.timestamp_millis("_new_effective_to")
-            ).withColumn("is_current", F.lit(0)).withColumn("processed_at", inserted).select(
-                *HISTORY_COLUMNS
-            )
-            history = history.unionByName(closed_rows)
-        history = history.persist()
+            changes = changes.unionByName(closed.withColumns({
+                "effective_to": F.timestamp_millis("_new_effective_to"), "is_current": F.lit(0), "processed_at": inserted,
+            }).select(*HISTORY_COLUMNS))
         try:
+            changes = self.stage(changes, "changes")
+            history = sinks.empty_when_absent(changes)
             self.write_history(history, batch_id)
             self.write_current(history, batch_id)
-            self.write_feed(history, batch_id)
-            admitted.write.mode("overwrite").parquet(self.paths.batch("seen_ids", batch_id))
+            self.write_feed(changes, batch_id)
+            self.state.write(batch_id, resolve.latest_per_key(changes.filter("is_current = 1")), admitted)
         finally:
-            history.unpersist()
-            new_versions.unpersist()
             if shared is not None:
                 shared.unpersist()
 
@@ -225,13 +211,10 @@ class PaymentStreamJob:
         sinks.write_current(sinks.current_rows(history), self.paths.batch("current", batch_id),
                             mode="overwrite")
 
-    def write_feed(self, history: DataFrame, batch_id: int) -> None:
-        feed = sinks.processed_feed_json(
-            sinks.feed_epoch_columns(
-                history.withColumn("amount_rub", F.col("amount_rub").try_cast("decimal(18,4)"))
-                .withColumn("merchant_category", F.nullif(F.col("merchant_category"), F.lit("")))
-            )
-        )
+    def write_feed(self, changes: DataFrame, batch_id: int) -> None:
+        """Publish the batch's changelog rows, in which unknown categories are null."""
+        amount = F.col("amount_rub").try_cast("decimal(18,4)")
+        feed = sinks.processed_feed_json(sinks.feed_epoch_columns(changes.withColumn("amount_rub", amount)))
         feed.select(F.col("value").cast("string").alias("value")).write.mode("overwrite").text(
             self.paths.batch("feed", batch_id)
         )
@@ -269,7 +252,7 @@ class PaymentStreamJob:
 
     def feed(self) -> DataFrame:
         path = self.paths.feed
-        if not _matching(self.spark, path):
+        if not matching(self.spark, path):
             return self.spark.createDataFrame([], sinks.FEED_SCHEMA)
         text = self.spark.read.option("basePath", path).text(path).drop("batch_id")
         return sinks.parse_feed(text.select(F.col("value").cast("binary").alias("value")))
