@@ -21,6 +21,7 @@ from paytrail.operators import decode, enrich, late, resolve, scd2, validate
 from paytrail.plans import maintenance, metrics, quality, serving
 from paytrail.plans.flow import PaymentRun, version_report
 from paytrail.sinks import tables as sinks
+from paytrail.sinks.stored import StoredTables
 from paytrail.sources import cdc, tables
 from paytrail.vocab import ALLOWED_CURRENCIES, ALLOWED_SOURCES
 
@@ -202,15 +203,30 @@ def processed_feed(spark, folder):
     return sinks.parse_feed(sinks.processed_feed_json(run.changelog))
 
 
+def _append_changes(store: StoredTables, changes: DataFrame) -> DataFrame:
+    """Append changelog rows to the stored history and the open ones to the
+    current table, in one step; returns the appended history rows."""
+    history, current = store.new_folder("history"), store.new_folder("current")
+    sinks.write_history(changes, history)
+    appended = sinks.read_partitioned(store.spark, history, schema=changes.schema)
+    sinks.write_current(sinks.current_rows(appended), current)
+    before = store.folders()
+    store.switch(history=[*before["history"], history], current=[*before["current"], current])
+    return appended
+
+
 def continue_stored_history(spark, folder):
+    """Continue the stored tables with the raw messages: new rows are appended
+    to history and current state, whose earlier files stay as they are.
+    Returns the new history rows."""
     run = payment_run(spark, folder)
-    stored = resolve.history_final(tables.history_log(spark, folder))
-    return late.continue_history(run.enriched, stored).select(
-        "payment_id", "source_system", "version", "event_id", "status_normalized",
-        F.timestamp_millis("event_ts").alias("event_ts"),
-        F.timestamp_millis("effective_from").alias("effective_from"),
-        F.timestamp_millis("effective_to").alias("effective_to"),
-        "field_hash", "is_current",
+    store = StoredTables(spark, sess.run_folder(spark, "payments"))
+    store.switch(history=[tables.table_path(folder, tables.HISTORY_LOG)], current=[tables.table_path(folder, tables.CURRENT_LOG)])
+    stored = resolve.history_final(store.read("history", tables.HISTORY_COLUMNS))
+    changes = late.continued_rows(*scd2.continue_versions(run.enriched, stored), F.current_timestamp())
+    return _append_changes(store, sinks.empty_when_absent(changes)).select(
+        "payment_id", "source_system", "version", "event_id", "status_normalized", "event_ts",
+        "effective_from", "effective_to", "field_hash", "is_current",
     )
 
 
@@ -237,9 +253,21 @@ def late_event_routing(spark, folder):
 
 
 def late_correction(spark, folder):
+    """Correct a stored history for late events: the history in arrival order
+    is stored, then the rows of payments with late events are replaced, and
+    readers see both tables change at once. Returns the corrected versions."""
     run = payment_run(spark, folder)
+    store = StoredTables(spark, sess.run_folder(spark, "payments"))
+    store.switch(history=[], current=[])
+    _append_changes(store, sinks.history_rows(run.changelog))
     affected = _written(late.late_keys(run.enriched), "late_keys")
-    return version_report(late.late_correction(run, affected), ("corrected",))
+    corrected = _written(late.late_correction(run, affected), "corrected")
+    rewritten = late.rewrite_affected(store.read("history", tables.HISTORY_COLUMNS), corrected)
+    history, current = store.new_folder("history"), store.new_folder("current")
+    sinks.write_history(rewritten, history)
+    sinks.write_current(sinks.current_rows(sinks.read_partitioned(spark, history, schema=rewritten.schema)), current)
+    store.switch(history=[history], current=[current])
+    return version_report(corrected, ("corrected",))
 
 
 # --- change records ---------------------------------------------------------

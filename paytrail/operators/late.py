@@ -10,11 +10,11 @@ finished within each bucket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.operators import scd2
-from paytrail.sinks.tables import history_rows
+from paytrail.sinks.tables import history_rows, typed_rows
 from paytrail.vocab import WATERMARK_DELAY_MS
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -82,20 +82,16 @@ def rewrite_affected(stored: DataFrame, corrected: DataFrame) -> DataFrame:
     return untouched.select(*fixed.columns).unionByName(fixed)
 
 
-def continue_history(events: DataFrame, stored_final: DataFrame, clock: str = "clock_ms") -> DataFrame:
-    """New changelog rows that continue a stored history: the closing row of
-    each superseded stored current version, then the new versions' open and
-    closing rows, numbered on from the stored highest version."""
-    new_versions, closed = scd2.continue_versions(events, stored_final, clock)
-    new_rows = scd2.changelog(new_versions)
-    closing = closed.select(
-        *scd2.KEY, "version", "event_id", "status_normalized",
-        F.unix_millis("event_ts").alias("event_ts"),
-        F.unix_millis("effective_from").alias("effective_from"),
-        F.col("_new_effective_to").alias("effective_to"),
-        "field_hash", F.lit(0).alias("is_current"),
-    )
-    return new_rows.select(*closing.columns).unionByName(closing)
+def continued_rows(new_versions: DataFrame, closed: DataFrame | None, inserted: Column) -> DataFrame:
+    """Stored-format rows that continue a history, absent strings still null:
+    the new versions' changelog and the closing rows of the stored versions
+    they supersede, as :func:`paytrail.operators.scd2.continue_versions` gives them."""
+    rows = typed_rows(scd2.changelog(new_versions), inserted)
+    if closed is None:
+        return rows
+    return rows.unionByName(closed.withColumns({
+        "effective_to": F.timestamp_millis("_new_effective_to"), "is_current": F.lit(0), "processed_at": inserted,
+    }).select(*rows.columns))
 
 
 def route_and_version(run, delay_ms: int = WATERMARK_DELAY_MS) -> tuple[DataFrame, DataFrame]:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from paytrail.operators import enrich, resolve, scd2, validate
+from paytrail.operators import late, resolve, scd2, validate
 from paytrail.plans.flow import PaymentRun
 from paytrail.session import matching
 from paytrail.sinks import tables as sinks
@@ -187,12 +187,7 @@ class PaymentStreamJob:
             enriched, stored, "clock_ms", memory_ms=self.memory_ms, remembered=seen,
             with_admitted=True,
         )
-        inserted = F.current_timestamp()
-        changes = sinks.typed_rows(scd2.changelog(new_versions), inserted)
-        if closed is not None:
-            changes = changes.unionByName(closed.withColumns({
-                "effective_to": F.timestamp_millis("_new_effective_to"), "is_current": F.lit(0), "processed_at": inserted,
-            }).select(*HISTORY_COLUMNS))
+        changes = late.continued_rows(new_versions, closed, F.current_timestamp())
         try:
             changes = self.stage(changes, "changes")
             history = sinks.empty_when_absent(changes)

@@ -36,12 +36,12 @@ def test_new_payment_converts_at_table_rate(spark):
     run = run_of(spark, [sc.event()])
     (v,) = run.versions.collect()
     assert v.version == 1 and v.effective_to is None
-    assert v.amount_rub == Decimal("136500.0000")
-    assert v.status_normalized == "INITIATED" and v.merchant_name is None
+    assert v.amount_rub == Decimal("3123.7500")
+    assert v.status_normalized == "PENDING" and v.merchant_name is None
 
 
 def test_status_change_closes_previous_version(spark):
-    e1 = sc.event(event_id="a", status="INITIATED")
+    e1 = sc.event(event_id="a", status="NEW")
     e2 = sc.event(event_id="b", status="PROCESSING", event_ts=sc.T0 + 3000, ingestion_ts=sc.T0 + 3000)
     run = run_of(spark, [e1, e2])
     vs = versions_of(run)
@@ -56,7 +56,7 @@ def test_redelivery_gives_one_row(spark):
 
 
 def test_content_duplicate_under_new_id_is_dropped(spark):
-    a = sc.event(event_id="1", status="INITIATED")
+    a = sc.event(event_id="1", status="NEW")
     b1 = sc.event(event_id="2", status="PROCESSING", event_ts=sc.T0 + 1)
     b2 = sc.event(event_id="3", status="PROCESSING", event_ts=sc.T0 + 2)
     assert len(versions_of(run_of(spark, [a, b1, b2]))) == 2
@@ -130,10 +130,10 @@ def test_half_up_conversion(spark):
 
 
 def test_amount_number_keeps_its_literal_text(spark):
-    raw = json.dumps(sc.event(amount=0)).replace('"amount": 0', '"amount": 1500.00').encode()
+    raw = json.dumps(sc.event(amount=0)).replace('"amount": 0', '"amount": 180.00').encode()
     run = run_of(spark, [], raw_values=[raw])
     (d,) = decode.decoded_view(run.decoded).collect()
-    assert d.amount == "1500.00"
+    assert d.amount == "180.00"
 
 
 def test_merchant_id_is_matched_after_stripping(spark):

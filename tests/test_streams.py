@@ -53,8 +53,8 @@ def test_keyed_state_stream_on_odd_rows(spark):
 @pytest.mark.parametrize("batches", [[3], [2, 1], [1, 1, 1]])
 def test_an_event_id_is_remembered_whatever_clocks_run_ahead(spark, tmp_path, batches):
     """Event a comes again unchanged after event b, whose clock is 49 hours ahead."""
-    a = event(event_id="a", status="INITIATED", event_ts=T0, ingestion_ts=T0)
-    b = event(event_id="b", status="COMPLETED", event_ts=T0 + 1000, ingestion_ts=T0 + 49 * HOUR)
+    a = event(event_id="a", status="NEW", event_ts=T0, ingestion_ts=T0)
+    b = event(event_id="b", status="SETTLED", event_ts=T0 + 1000, ingestion_ts=T0 + 49 * HOUR)
     rows, out, at = messages([a, b, a]), str(tmp_path / "out"), 0
     for i, n in enumerate(batches):
         raw_df(spark, rows[at : at + n]).coalesce(1).write.parquet(str(tmp_path / "input" / f"batch{i}"))
