@@ -511,6 +511,12 @@ def raw_arrival_rate(spark, folder):
     return metrics.raw_arrival_rate(payment_run(spark, folder, stage=False).verdicts)
 
 
+def throughput_rate(spark, folder):
+    """Trailing-minute rates of the raw, dead-letter, late and processed
+    streams and of new versions, every ten seconds."""
+    return metrics.throughput_rate(metrics.stream_items(payment_run(spark, folder)))
+
+
 def dlq_ratio(spark, folder):
     return metrics.dlq_ratio(payment_run(spark, folder, stage=False).verdicts)
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytrail.operators import late
+
 RAW_TOPIC = "payments.raw"
 DLQ_TOPIC = "payments.dlq"
 PRODUCED_OFFSET = "kafka_topic_partition_current_offset"
@@ -117,6 +119,37 @@ def raw_arrival_rate(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def stream_items(run) -> DataFrame:
+    """(stream, timestamp, n): the items of the payment job's streams by the
+    broker time of the message that causes them. ``run`` is a
+    :class:`paytrail.plans.flow.PaymentRun`. A version beyond the first causes
+    two changelog rows: its own and the closing row of the one before."""
+    def items(df: DataFrame, stream: str, n=None) -> DataFrame:
+        return df.select(F.lit(stream).alias("stream"), "timestamp", (F.lit(1) if n is None else n).alias("n"))
+
+    versions = run.versions.select("timestamp", "version")
+    late_events = late.route_late(late.watermarks(run.enriched.select("partition", "offset", "timestamp", "event_ts"))).filter("is_late")
+    return (
+        items(run.raw, "raw")
+        .unionByName(items(run.invalid, "dlq"))
+        .unionByName(items(late_events, "late"))
+        .unionByName(items(versions, "versions"))
+        .unionByName(items(versions, "processed", F.when(F.col("version") > 1, 2).otherwise(1)))
+    )
+
+
+def throughput_rate(items: DataFrame, step_seconds: int = 10) -> DataFrame:
+    """Trailing-minute rate of each stream at every whole multiple of
+    ``step_seconds`` (60 at most) with an item in the minute before it."""
+    start = -60 % step_seconds
+    minute = F.window("timestamp", "60 seconds", f"{step_seconds} seconds", f"{start} seconds")
+    return (
+        items.groupBy("stream", minute.alias("minute"))
+        .agg(F.sum("n").alias("items"))
+        .select("stream", F.col("minute.end").alias("ts"), "items", (F.col("items") / 60).alias("per_second"))
+    )
+
+
 def dlq_ratio(verdicts: DataFrame) -> DataFrame:
     """Per UTC day of broker time: raw messages, dead letters and their ratio."""
     return (
