@@ -14,7 +14,7 @@ def tables_with(spark, folder, raw, files):
 
 
 def test_huge_amount_and_no_rejects(spark, tmp_path):
-    rows = messages([event(event_id="a", amount="5000000000000"), event(event_id="b", payment_id="PAY-2")])
+    rows = messages([event(event_id="a", currency="USD", amount="5000000000000"), event(event_id="b", payment_id="PAY-2")])
     folder = tables_with(spark, tmp_path, raw_df(spark, rows), 3)
     found = {r["event_id"]: r["amount_rub"] for r in jobs.enrich_events(spark, folder).collect()}
     assert found["a"] is None and found["b"] is not None
