@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paytrail import session as sess
-from paytrail.operators import decode, enrich, late, resolve, scd2, validate
+from paytrail.operators import decode, enrich, late, resolve, scd2
 from paytrail.plans import maintenance, metrics, quality, serving
 from paytrail.plans.flow import PaymentRun, version_report
 from paytrail.sinks import tables as sinks
