@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paytrail import session as sess
 from paytrail.operators import decode, enrich, late, resolve, scd2
-from paytrail.plans import maintenance, metrics, quality, serving
+from paytrail.plans import activity, balances, maintenance, metrics, quality, serving
 from paytrail.plans.flow import PaymentRun, version_report
 from paytrail.sinks import tables as sinks
 from paytrail.sinks.stored import StoredTables
@@ -180,6 +180,11 @@ def scd2_changelog(spark, folder):
     return version_report(payment_run(spark, folder).changelog, ("is_current",))
 
 
+def payer_activity(spark, folder):
+    """Every new payment of the raw topic with its payer's recent activity."""
+    return activity.payer_activity(_written(payment_run(spark, folder).versions, "versions"))
+
+
 def scd2_event_time(spark, folder):
     return version_report(payment_run(spark, folder).event_time_versions)
 
@@ -349,6 +354,10 @@ def payment_durations(spark, folder):
     return serving.payment_durations(tables.history_log(spark, folder))
 
 
+def daily_status_balance(spark, folder):
+    return balances.daily_status_balance(tables.history_log(spark, folder))
+
+
 def merchant_totals(spark, folder):
     return serving.merchant_totals(tables.history_log(spark, folder), PERIOD_START, PERIOD_END)
 

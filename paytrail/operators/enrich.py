@@ -184,12 +184,17 @@ def latest_merchants(merchant_dict: DataFrame) -> DataFrame:
     )
 
 
+def lookup_id(merchant_id: str) -> Column:
+    """A merchant id without stray characters; null when nothing is left."""
+    kept = F.regexp_replace(F.col(merchant_id), MERCHANT_ID_STRIP, "")
+    return F.when(kept != "", kept)
+
+
 def merchant_lookup(events: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add ``merchant_name`` and ``merchant_category``. The id is matched after
     removing every character other than letters, digits, '-' and '_'; the
     original id is kept. Null, empty or unknown ids give nulls."""
-    lookup = F.regexp_replace(F.col("merchant_id"), MERCHANT_ID_STRIP, "")
-    staged = events.withColumn("_lookup_id", F.when(lookup != "", lookup))
+    staged = events.withColumn("_lookup_id", lookup_id("merchant_id"))
     return staged.join(merchants, F.col("_lookup_id") == F.col("_dim_merchant_id"), "left").drop(
         "_lookup_id", "_dim_merchant_id"
     )
