@@ -91,17 +91,12 @@ def _stars(members: DataFrame) -> DataFrame:
     return members.join(centres, "bucket")
 
 
-def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the full shingle sets of both texts of each pair (id, hub)."""
-    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    return pairs.join(sets, "id").join(hubs, "hub")
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (id, hub) whose full shingle sets are alike enough."""
+    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     return (
-        _with_sets(pairs, sets)
+        pairs.join(sets, "id").join(hubs, "hub")
         .select("id", "hub", common.alias("common"), (F.size("shingles") + F.size("hub_shingles") - common).alias("all"))
         .where(F.expr(f"100 * common >= {percent} * all")).select("id", "hub")
     )
@@ -117,17 +112,23 @@ def _with_components(pairs: DataFrame, roots: DataFrame) -> DataFrame:
 def _unexplained(compared: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (id, hub) of unconnected texts around one centre that may be alike though no centre links them.
 
-    Shingles that the centre lacks come first in a common order of all texts
-    around it. Two texts that are alike enough then share a shingle near the
-    front of both, so that texts edited independently do not meet.
+    All texts around a centre are read in one order, the shingles that fewest
+    of them hold first. Two texts that are alike enough then share a shingle
+    near the front of both, and that shingle is rare, so that copies edited
+    from a common pool of edits seldom meet.
     """
     placed = _with_components(compared, roots)
     loose = placed.where("component <> hub_component").select("hub").distinct()
-    ordered = F.concat(F.array_except("shingles", "hub_shingles"), F.array_intersect("shingles", "hub_shingles"))
-    front = F.slice(ordered, 1, F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1)
+    around = stored(placed.join(loose, "hub", "left_semi").join(sets, "id").select("hub", "id", "component", "shingles"), "around")
+    held = around.select("hub", "id", "component", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("hub", "shingle").agg(F.count("*").alias("holders"))
+    ordered = F.sort_array(F.collect_list(F.struct("holders", "shingle")))
+    front = F.slice("ordered", 1, F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1)
     fronts = stored(
-        _with_sets(placed.join(loose, "hub", "left_semi"), sets)
-        .select("hub", "id", "size", "component", F.posexplode(front).alias("at", "shingle")), "fronts",
+        held.join(holders, ["hub", "shingle"]).groupBy("hub", "id", "component").agg(ordered.alias("ordered"))
+        .withColumn("size", F.size("ordered"))
+        .select("hub", "id", "size", "component", F.posexplode(front).alias("at", "first"))
+        .select("hub", "id", "size", "component", "at", F.col("first.shingle").alias("shingle")), "fronts",
     )
     mixed = fronts.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     fronts = fronts.join(mixed.select("hub", "shingle"), ["hub", "shingle"], "left_semi")
