@@ -131,6 +131,15 @@ def test_the_pipeline_drops_duplicates_from_four_fifths_on(spark):
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [0]
 
 
+def test_rows_that_repeat_an_id_leave_the_same_text_in_any_order(spark):
+    rows = [(1, "first text of one id"), (1, "second text of this id"), (2, "a text of its own")]
+    kept = [
+        sorted(map(tuple, corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(order, "doc_id long, text string").coalesce(1), "").collect()))
+        for order in (rows, rows[::-1])
+    ]
+    assert kept[0] == kept[1] and [doc for doc, _ in kept[0]] == [1, 2]
+
+
 def test_links_that_no_centre_explains_are_found(spark):
     """Text 2 was edited from text 1, which was edited from the centre 0; text 3 from the centre, elsewhere."""
     centre = set(range(1, 101))
