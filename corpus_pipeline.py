@@ -29,10 +29,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with a similarity of 0.8 or more; rows that repeat a doc_id count once."""
+    """One document of each group with a similarity of 0.8 or more.
+
+    Of rows that repeat a doc_id, the one whose text has the least digest stays (a null text before any other).
+    """
     kept = near_duplicates.near_duplicates(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
     rest = docs.where("doc_id is null")
-    once = Window.partitionBy("doc_id").orderBy("doc_id")
+    once = Window.partitionBy("doc_id").orderBy(F.sha2("text", 256))
     return docs.join(kept, "doc_id", "left_semi").withColumn("_copy", F.row_number().over(once)).where("_copy = 1").drop("_copy").select(*docs.columns).unionByName(rest)
 
 
