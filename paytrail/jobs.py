@@ -145,15 +145,15 @@ def merchant_lookup(spark, folder):
 
 
 def enrich_events(spark, folder):
-    return payment_run(spark, folder).enriched.select(*enrich.ENRICHED_COLUMNS)
+    return payment_run(spark, folder, stage=False).enriched.select(*enrich.ENRICHED_COLUMNS)
 
 
 def dq_enrichment_misses(spark, folder):
-    return quality.enrichment_misses(payment_run(spark, folder).enriched)
+    return quality.enrichment_misses(payment_run(spark, folder, stage=False).enriched)
 
 
 def content_hash(spark, folder):
-    return payment_run(spark, folder).enriched.select("partition", "offset", "field_hash")
+    return payment_run(spark, folder, stage=False).enriched.select("partition", "offset", "field_hash")
 
 
 # --- deduplication and history ---------------------------------------------
