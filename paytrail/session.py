@@ -47,6 +47,15 @@ def apply_job_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def command_session() -> SparkSession:
+    """The session for a command: that of the cluster when spark-submit started it, else a local one."""
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        return local_session()
+    spark = SparkSession.builder.getOrCreate()
+    apply_job_conf(spark)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
