@@ -46,13 +46,6 @@ def payment_run(spark: SparkSession, folder: str, stage: bool = True, **kw) -> P
     )
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write a DataFrame into a new folder and read it back."""
-    path = sess.run_folder(spark := df.sparkSession, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def _write_history_and_current(spark: SparkSession, history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write history rows, then the open ones as current state, into new
     tables; returns both as read back."""
@@ -182,7 +175,7 @@ def scd2_changelog(spark, folder):
 
 def payer_activity(spark, folder):
     """Every new payment of the raw topic with its payer's recent activity."""
-    return activity.payer_activity(_written(payment_run(spark, folder).versions, "versions"))
+    return activity.payer_activity(sess.written(payment_run(spark, folder).versions, "versions"))
 
 
 def scd2_event_time(spark, folder):
@@ -265,8 +258,8 @@ def late_correction(spark, folder):
     store = StoredTables(spark, sess.run_folder(spark, "payments"))
     store.switch(history=[], current=[])
     _append_changes(store, sinks.history_rows(run.changelog))
-    affected = _written(late.late_keys(run.enriched), "late_keys")
-    corrected = _written(late.late_correction(run, affected), "corrected")
+    affected = sess.written(late.late_keys(run.enriched), "late_keys")
+    corrected = sess.written(late.late_correction(run, affected), "corrected")
     rewritten = late.rewrite_affected(store.read("history", tables.HISTORY_COLUMNS), corrected)
     history, current = store.new_folder("history"), store.new_folder("current")
     sinks.write_history(rewritten, history)
@@ -283,7 +276,7 @@ def cdc_unwrap(spark, folder):
 
 
 def _payment_topic(spark, folder):
-    return _written(cdc.payment_topic(cdc.unwrap(tables.cdc_changes(spark, folder))), "payment_topic")
+    return sess.written(cdc.payment_topic(cdc.unwrap(tables.cdc_changes(spark, folder))), "payment_topic")
 
 
 def cdc_to_payment_topic(spark, folder):
@@ -310,9 +303,9 @@ def dlq_replay(spark, folder):
     dead-letter table is written anew without them."""
     sess.apply_job_conf(spark)
     letters = tables.dead_letters(spark, folder)
-    replayed = _written(maintenance.dlq_replay(letters), "replayed")
+    replayed = sess.written(maintenance.dlq_replay(letters), "replayed")
     run = PaymentRun(
-        spark, _written(maintenance.replay_messages(replayed), "replay_topic"),
+        spark, sess.written(maintenance.replay_messages(replayed), "replay_topic"),
         tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder),
         sources=ALLOWED_SOURCES + maintenance.REPLAY_EXTRA_SOURCES,
         currencies=ALLOWED_CURRENCIES + maintenance.REPLAY_EXTRA_CURRENCIES,

@@ -125,19 +125,27 @@ def _apply_rate(df: DataFrame) -> DataFrame:
 def rate_intervals(fx_rates: DataFrame, currencies: tuple[str, ...] = ALLOWED_CURRENCIES) -> DataFrame:
     """Rate rows as validity intervals: a row is in force from its
     ``valid_from`` until the next greater ``valid_from`` of its currency (ties
-    on ``valid_from``: the largest rate). ``valid_to`` is ignored."""
+    on ``valid_from``: the largest rate). ``valid_to`` is ignored.
+
+    An interval comes once for each ``month`` it touches, up to the month of
+    the table's last rate, so that a lookup meets the rates of one month only."""
     per_start = (
         fx_rates.filter(F.col("currency").isin(*currencies) & (F.col("currency") != BASE_CURRENCY))
         .groupBy("currency", "valid_from")
         .agg(F.max("rate_to_rub").alias("rate_to_rub"))
     )
     w = Window.partitionBy("currency").orderBy("valid_from")
-    return per_start.select(
+    intervals = per_start.select(
         "currency",
         F.col("valid_from").alias("in_force_from"),
         F.lead("valid_from").over(w).alias("in_force_to"),
         rate_col("rate_to_rub").alias("as_of_rate"),
     )
+    last = per_start.agg(F.max("valid_from").alias("last"))
+    months = F.sequence(
+        F.trunc("in_force_from", "month"), F.trunc(F.coalesce("in_force_to", "last"), "month"), F.expr("interval 1 month")
+    )
+    return intervals.join(F.broadcast(last)).select(*intervals.columns, F.explode(months).alias("month"))
 
 
 def convert_as_of(events: DataFrame, intervals: DataFrame, fallback: dict = FALLBACK_RATES) -> DataFrame:
@@ -145,23 +153,25 @@ def convert_as_of(events: DataFrame, intervals: DataFrame, fallback: dict = FALL
     latest one; without a rate at or before the event, the fixed fallback
     rate applies. ``intervals`` is the output of :func:`rate_intervals`.
 
-    The interval table grows with time, not with events (one row per currency
-    and day), so it is broadcast behind a row-count check.
+    Events meet the intervals on currency and month, so the work per event
+    does not grow with the years that the rate table covers.
     """
     iv = intervals.withColumnRenamed("currency", "_iv_currency")
     ts = F.timestamp_millis(F.col("event_ts"))
+    last_month = intervals.agg(F.max("month")).scalar()
     cond = (
         (F.col("currency") == F.col("_iv_currency"))
+        & (F.col("_month") == F.col("month"))
         & (F.col("in_force_from") <= ts)
         & (F.col("in_force_to").isNull() | (ts < F.col("in_force_to")))
     )
     joined = (
-        events.join(iv, cond, "left")
+        events.withColumn("_month", F.least(F.trunc(ts, "month"), last_month)).join(iv, cond, "left")
         .withColumn(
             "exchange_rate",
             F.coalesce(F.col("as_of_rate"), fallback_rate_column(F.col("currency"), fallback)),
         )
-        .drop("_iv_currency", "in_force_from", "in_force_to", "as_of_rate")
+        .drop("_iv_currency", "in_force_from", "in_force_to", "as_of_rate", "month", "_month")
     )
     return _apply_rate(joined)
 

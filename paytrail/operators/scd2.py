@@ -21,6 +21,9 @@ here puts a whole key into one task:
   its own offset, so a chunk is bounded by construction). Windows run per
   ``(KEY, chunk)``; a one-row-per-chunk summary, windowed per key, carries the
   previous hash, the version base and the next start across chunk borders.
+* In event-time order offsets bound nothing, so chunks are the parts of a range
+  partitioning by ``(KEY, event_ts, arrival)``: Spark samples the boundaries,
+  and a payment with many events spans as many parts as its rows fill.
 * All of this reads only narrow columns. The wide event rows are shuffled
   once, to meet the narrow version index on ``(KEY, offset, partition)``.
 """
@@ -30,6 +33,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paytrail.session import written
 from paytrail.vocab import EVENT_ID_MEMORY_MS
 
 KEY = ("payment_id", "source_system")
@@ -213,6 +217,16 @@ def _versions_in_chunks(
     )
 
 
+def event_time_chunks(kept: DataFrame, key=KEY, parts: int | None = None) -> DataFrame:
+    """Add ``_chunk``, which cuts each key's events into runs of similar size
+    in event-time order. ``parts`` is the number of runs over all keys, by
+    default as many as the session's shuffles have. The result is written
+    first, since sampled boundaries could differ if they were computed again."""
+    by = [*key, "event_ts", *ARRIVAL]
+    ranged = kept.repartitionByRange(parts, *by) if parts else kept.repartitionByRange(*by)
+    return written(ranged.withColumn("_chunk", F.spark_partition_id().cast("long")), "event_time_chunks")
+
+
 def version_index(
     events: DataFrame,
     clock: str = "clock_ms",
@@ -221,7 +235,7 @@ def version_index(
     chunk_bits: int = DEFAULT_CHUNK_BITS,
     hash_col: str = "field_hash",
     event_time_order: bool = False,
-    event_time_chunk_ms: int = 1 << 32,
+    event_time_parts: int | None = None,
     remembered: DataFrame | None = None,
     prior: DataFrame | None = None,
 ) -> DataFrame:
@@ -248,9 +262,7 @@ def version_index(
                          hash_col, "event_ts")
         )
     if event_time_order:
-        kept = kept.withColumn(
-            "_chunk", F.floor(F.col("event_ts") / F.lit(event_time_chunk_ms)).cast("long")
-        )
+        kept = event_time_chunks(kept, key, event_time_parts)
         order = ("event_ts", *ARRIVAL)
     else:
         kept = kept.withColumn("_chunk", F.shiftright(F.col("offset"), chunk_bits))
@@ -347,7 +359,7 @@ def scd2_versions(
     chunk_bits: int = DEFAULT_CHUNK_BITS,
     hash_col: str = "field_hash",
     event_time_order: bool = False,
-    event_time_chunk_ms: int = 1 << 32,
+    event_time_parts: int | None = None,
 ) -> DataFrame:
     """One row per version of every key: the opening event's columns plus
     ``version`` and epoch-ms ``effective_from``/``effective_to``.
@@ -356,14 +368,14 @@ def scd2_versions(
     ``event_id``, epoch-ms ``event_ts``, the clock column and ``hash_col``.
     With ``event_time_order`` the id rule still runs in arrival order, but the
     kept events are then ordered by ``(event_ts, arrival)`` for the content
-    rule and the numbering, so intervals never invert; chunks are then spans
-    of ``event_time_chunk_ms`` of event time.
+    rule and the numbering, so intervals never invert; ``event_time_parts`` is
+    then the number of chunks over all keys (:func:`event_time_chunks`).
 
     The wide event rows are shuffled once, to meet the narrow version index on
     ``(partition, offset)``.
     """
     index = version_index(
-        events, clock, key, memory_ms, chunk_bits, hash_col, event_time_order, event_time_chunk_ms
+        events, clock, key, memory_ms, chunk_bits, hash_col, event_time_order, event_time_parts
     )
     return events.join(index, [*key, *ARRIVAL], "inner").withColumn(
         "effective_from", F.col("event_ts")

@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.operators import late
+from paytrail.session import written
 
 RAW_TOPIC = "payments.raw"
 DLQ_TOPIC = "payments.dlq"
 PRODUCED_OFFSET = "kafka_topic_partition_current_offset"
 CONSUMED_OFFSET = "kafka_consumergroup_current_offset"
 
+# Latencies are first counted in slices of this many bits of milliseconds.
+SLICE_BITS = 16
+
 # Alert rules: name, monitored series, threshold, hold in seconds, severity.
 ALERT_RULES = (
     ("latency", "pipeline_e2e_latency_seconds", 30.0, 300, "critical"),
@@ -67,16 +71,34 @@ def job_counters(verdicts: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def latency_percentiles(versions: DataFrame) -> DataFrame:
     """Latency of new versions, ``(processed_ts - event_ts) / 1000`` s with
-    negatives left out: count, exact median and nearest-rank p99. The exact
-    percentiles keep one counter per distinct value, which millisecond clocks
-    bound by the latency range rather than by the row count."""
-    lat = versions.select(
-        ((F.col("processed_ts") - F.col("event_ts")) / 1000.0).cast("double").alias("latency_s")
-    ).filter(F.col("latency_s") >= 0)
-    return lat.agg(
-        F.count(F.lit(1)).alias("versions"),
-        F.median("latency_s").cast("double").alias("p50_s"),
-        _nearest_rank("latency_s", 0.99).cast("double").alias("p99_s"),
+    negatives left out: count, exact median and nearest-rank p99.
+
+    The ranks are found in two steps: latencies are counted in slices of
+    ``2**SLICE_BITS`` ms first, and only the slices that hold a wanted rank
+    are then looked into. No task holds all distinct latencies."""
+    latency = F.col("processed_ts") - F.col("event_ts")
+    counts = written(versions.select(latency.alias("ms")).filter("ms >= 0").groupBy("ms").agg(F.count(F.lit(1)).alias("n")), "latencies")
+    counts = counts.withColumn("slice", F.shiftright("ms", SLICE_BITS))
+    # One row per slice, about a minute of latency each: few enough for one ordered window.
+    slices = counts.groupBy("slice").agg(F.sum("n").alias("held")).select(
+        "slice", "held", F.sum("held").over(Window.orderBy("slice")).alias("upto"),
+        F.sum("held").over(Window.partitionBy(F.lit(0))).alias("versions"),
+    )
+    # The median is the mean of two ranks, which are the same when the count is odd.
+    ranks = F.expr("""explode(array(struct('p50_s' as name, 0 as half, (versions + 1) div 2 as rank),
+        struct('p50_s' as name, 1 as half, versions div 2 + 1 as rank), struct('p99_s' as name, 0 as half, (99 * versions + 99) div 100 as rank)))""")
+    wanted = slices.select("*", ranks.alias("want")).filter("want.rank > upto - held and want.rank <= upto").select(
+        "slice", "versions", (F.col("upto") - F.col("held")).alias("before"), "want.*"
+    )
+    inside = Window.partitionBy("name", "half").orderBy("ms")
+    found = (
+        counts.join(wanted, "slice").withColumn("reached", F.col("before") + F.sum("n").over(inside)).filter("reached >= rank")
+        .groupBy("name", "half", "versions").agg((F.min("ms") / 1000.0).cast("double").alias("s"))
+    )
+    return found.agg(
+        F.coalesce(F.max("versions"), F.lit(0)).cast("long").alias("versions"),
+        F.avg(F.when(F.col("name") == "p50_s", F.col("s"))).alias("p50_s"),
+        F.max(F.when(F.col("name") == "p99_s", F.col("s"))).alias("p99_s"),
     )
 
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the job relies on: UTC times, ANSI semantics and adaptive execution
 # (runtime broadcast, partition coalescing and skewed-join splitting).
@@ -81,6 +81,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a DataFrame into a new folder and read it back. Later steps read
+    the files, so a lost executor costs no earlier work."""
+    path = run_folder(spark := df.sparkSession, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list:
     """Status of the files and folders that a path or pattern names, also in a store that only Spark reaches."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)

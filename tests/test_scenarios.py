@@ -218,6 +218,24 @@ def test_small_chunks_equal_the_row_model(spark):
     assert got == want
 
 
+def test_a_dominant_payment_is_cut_by_rows_in_event_time(spark):
+    """Most events belong to one payment and fall into one hour, many at the
+    same moment. The events are made up."""
+    rnd = random.Random(3)
+    events = [
+        sc.event(payment_id="PAY-HOT" if rnd.random() < 0.8 else f"PAY-{i % 7}", event_id=f"e{i}", status=rnd.choice("AB"),
+                 ingestion_ts=sc.T0 + sc.HOUR, event_ts=sc.T0 + 60_000 * rnd.randint(0, 20))
+        for i in range(1000)
+    ]
+    enriched = run_of(spark, events).enriched.persist()
+    sizes = scd2.event_time_chunks(enriched, parts=10).groupBy("payment_id", "_chunk").count().filter("payment_id = 'PAY-HOT'").collect()
+    assert len(sizes) >= 8 and max(r["count"] for r in sizes) <= 200
+    want = sorted((v["payment_id"], v["version"], v["event_id"], v["effective_to"])
+                  for v in model.versions([r.asDict() for r in enriched.collect()], event_time=True))
+    found = scd2.scd2_versions(enriched, event_time_order=True, event_time_parts=10).collect()
+    assert sorted((r.payment_id, r.version, r.event_id, r.effective_to) for r in found) == want
+
+
 def test_continuing_a_stored_history_matches_one_run(spark):
     """Splitting the input in two and continuing the stored history gives the
     same versions as one run, including an id redelivered after a content
