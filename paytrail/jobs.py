@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paytrail import session as sess
 from paytrail.operators import decode, enrich, late, resolve, scd2
-from paytrail.plans import activity, balances, maintenance, metrics, quality, serving
+from paytrail.plans import activity, balances, maintenance, metrics, quality, restate, serving, tracing
 from paytrail.plans.flow import PaymentRun, version_report
 from paytrail.sinks import tables as sinks
 from paytrail.sinks.stored import StoredTables
@@ -173,6 +173,11 @@ def scd2_changelog(spark, folder):
     return version_report(payment_run(spark, folder).changelog, ("is_current",))
 
 
+def trace_messages(spark, folder):
+    """The fate of every raw message in the payment job."""
+    return tracing.trace_messages(payment_run(spark, folder))
+
+
 def payer_activity(spark, folder):
     """Every new payment of the raw topic with its payer's recent activity."""
     return activity.payer_activity(sess.written(payment_run(spark, folder).versions, "versions"))
@@ -284,14 +289,27 @@ def cdc_to_payment_topic(spark, folder):
     return _payment_topic(spark, folder).select("key", "value", "lsn")
 
 
-def cdc_payment_history(spark, folder):
-    """Run the payment job over the topic written from change records: dead
-    letters, history and current state are written; returns the versions."""
+def _topic_run(spark, folder, topic: DataFrame) -> PaymentRun:
+    """The payment job over a written topic, with a table folder's dimensions."""
     sess.apply_job_conf(spark)
-    run = PaymentRun(
-        spark, _payment_topic(spark, folder), tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder),
+    return PaymentRun(
+        spark, topic, tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder),
         stage_dir=sess.run_folder(spark, "enriched"),
     )
+
+
+def reconcile_corebank(spark, folder):
+    """Check the payment history built from change records against the source
+    table's latest rows, and say why a payment differs."""
+    latest = sess.written(cdc.latest_rows(tables.cdc_changes(spark, folder)), "latest_rows")
+    judged = _topic_run(spark, folder, sess.written(cdc.payment_topic(latest.filter("op <> 'd'")), "latest_topic"))
+    return tracing.reconcile_source(latest, judged, _topic_run(spark, folder, _payment_topic(spark, folder)).versions)
+
+
+def cdc_payment_history(spark, folder):
+    """Run the payment job over the topic written from change records: dead
+    letters, history and current state are written; returns the versions."""
+    run = _topic_run(spark, folder, _payment_topic(spark, folder))
     sinks.write_dead_letters(run.dead_letter_rows, sess.run_folder(spark, "dead_letters"))
     _write_history_and_current(spark, sinks.history_rows(run.changelog))
     return version_report(run.versions)
@@ -469,6 +487,19 @@ def repair_history(spark, folder):
     return _write_history_and_current(spark, maintenance.repair_history(tables.history_log(spark, folder)))[0]
 
 
+def reenrich_history(spark, folder):
+    """Write the history restated with corrected rates and merchants, and a
+    current state that agrees with it, to new tables; the old ones stay."""
+    paths = [sess.run_folder(spark, name) for name in ("history", "current")]
+    restated = restate.reenrich_history(
+        tables.history_log(spark, folder), tables.fx_rates(spark, folder), tables.merchant_dict(spark, folder)
+    )
+    sinks.write_history(restated, paths[0])
+    stored = sinks.read_partitioned(spark, paths[0], schema=restated.schema)
+    sinks.write_current(sinks.current_rows(resolve.latest_per_key(stored.filter("effective_to is null"))), paths[1])
+    return stored.select("payment_id", "source_system", "version", *restate.RESTATED, "changed")
+
+
 def retain_history(spark, folder):
     path = sess.run_folder(spark, "history_retained")
     return maintenance.retain_history(tables.history_log(spark, folder), RETENTION_AS_OF, path)

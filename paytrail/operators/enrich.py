@@ -148,14 +148,11 @@ def rate_intervals(fx_rates: DataFrame, currencies: tuple[str, ...] = ALLOWED_CU
     return intervals.join(F.broadcast(last)).select(*intervals.columns, F.explode(months).alias("month"))
 
 
-def convert_as_of(events: DataFrame, intervals: DataFrame, fallback: dict = FALLBACK_RATES) -> DataFrame:
-    """Convert at the rate in force at ``event_ts`` (epoch ms) instead of the
-    latest one; without a rate at or before the event, the fixed fallback
-    rate applies. ``intervals`` is the output of :func:`rate_intervals`.
-
-    Events meet the intervals on currency and month, so the work per event
-    does not grow with the years that the rate table covers.
-    """
+def as_of_rate(events: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add ``as_of_rate``, the rate of ``currency`` in force at ``event_ts``
+    (epoch ms), null with none. ``intervals`` is the output of
+    :func:`rate_intervals`. Events meet the intervals on currency and month, so
+    the work per event does not grow with the years that the rate table covers."""
     iv = intervals.withColumnRenamed("currency", "_iv_currency")
     ts = F.timestamp_millis(F.col("event_ts"))
     last_month = intervals.agg(F.max("month")).scalar()
@@ -165,15 +162,15 @@ def convert_as_of(events: DataFrame, intervals: DataFrame, fallback: dict = FALL
         & (F.col("in_force_from") <= ts)
         & (F.col("in_force_to").isNull() | (ts < F.col("in_force_to")))
     )
-    joined = (
-        events.withColumn("_month", F.least(F.trunc(ts, "month"), last_month)).join(iv, cond, "left")
-        .withColumn(
-            "exchange_rate",
-            F.coalesce(F.col("as_of_rate"), fallback_rate_column(F.col("currency"), fallback)),
-        )
-        .drop("_iv_currency", "in_force_from", "in_force_to", "as_of_rate", "month", "_month")
-    )
-    return _apply_rate(joined)
+    dated = events.withColumn("_month", F.least(F.trunc(ts, "month"), last_month))
+    return dated.join(iv, cond, "left").drop("_iv_currency", "in_force_from", "in_force_to", "month", "_month")
+
+
+def convert_as_of(events: DataFrame, intervals: DataFrame, fallback: dict = FALLBACK_RATES) -> DataFrame:
+    """Convert at the rate in force at ``event_ts`` instead of the latest one;
+    without a rate at or before the event, the fixed fallback rate applies."""
+    rate = F.coalesce(F.col("as_of_rate"), fallback_rate_column(F.col("currency"), fallback))
+    return _apply_rate(as_of_rate(events, intervals).withColumn("exchange_rate", rate).drop("as_of_rate"))
 
 
 def latest_merchants(merchant_dict: DataFrame) -> DataFrame:

@@ -53,6 +53,25 @@ def unwrap(changes: DataFrame) -> DataFrame:
     ).select(*UNWRAPPED_COLUMNS)
 
 
+def latest_rows(changes: DataFrame) -> DataFrame:
+    """Each payment's newest change record, deletes included, as
+    :func:`unwrap` gives it: the greatest ``lsn``, then the last delivered. A
+    delete shows the row as it was before. Rows without a payment id are left out."""
+    row = CHANGE_SCHEMA["after"].dataType
+    text = F.col("value").cast("string")
+    parsed = changes.select(
+        "partition", "offset",
+        F.inline(F.array(F.struct(F.from_json(text, T.StructType([*CHANGE_SCHEMA, T.StructField("before", row)])).alias("c"),
+                                  F.json_object_keys(text).alias("_keys")))),
+    )
+    state = F.when(F.col("c.op") == "d", F.col("c.before")).when(F.col("c.op").isin("r", "c", "u"), F.col("c.after"))
+    records = parsed.filter("_keys is not null").select(
+        "partition", "offset", F.col("c.op").alias("op"), F.col("c.source.lsn").alias("lsn"), F.col("c.ts_ms").alias("ingestion_ts"), state.alias("row"),
+    ).select("*", "row.*").drop("row").filter("payment_id is not null").select(*UNWRAPPED_COLUMNS)
+    newest = F.max_by(F.struct(*UNWRAPPED_COLUMNS), F.struct("lsn", "partition", "offset"))
+    return records.groupBy("payment_id").agg(newest.alias("newest")).select("newest.*")
+
+
 EVENT_KEYS = (
     "event_id", "payment_id", "source_system", "event_type", "event_ts", "ingestion_ts", "amount",
     "currency", "status", "payer_id", "payee_id", "merchant_id", "card_token",
