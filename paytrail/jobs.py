@@ -71,7 +71,10 @@ def validate_events(spark, folder):
 
 
 def dead_letter_feed(spark, folder):
-    return payment_run(spark, folder, stage=False).dead_letter_feed
+    """Publish dead letters as JSON messages and return them as read back."""
+    letters = payment_run(spark, folder, stage=False).dead_letter_feed
+    topic = sess.written(sinks.json_messages(letters), "dead_letter_topic")
+    return topic.select(F.from_json(F.col("value").cast("string"), letters.schema).alias("m")).select("m.*")
 
 
 def dead_letter_table(spark, folder):
@@ -202,8 +205,9 @@ def current_sink(spark, folder):
 
 
 def processed_feed(spark, folder):
+    """Publish every changelog row as a JSON message and return them as read back."""
     run = payment_run(spark, folder)
-    return sinks.parse_feed(sinks.processed_feed_json(run.changelog))
+    return sinks.parse_feed(sess.written(sinks.processed_feed_json(run.changelog), "processed_topic"))
 
 
 def _append_changes(store: StoredTables, changes: DataFrame) -> DataFrame:

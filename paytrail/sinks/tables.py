@@ -71,15 +71,14 @@ def processed_feed_json(changelog: DataFrame) -> DataFrame:
     """Feed messages: null key; the value holds exactly the ten feed fields,
     every one present even when null. Times are epoch ms; ``amount_rub`` is
     text with four decimals."""
-    body = F.struct(
-        *[
-            decimal_text("amount_rub").alias(c) if c == "amount_rub" else F.col(c)
-            for c in FEED_COLUMNS
-        ]
-    )
-    return changelog.select(
+    return json_messages(changelog.withColumn("amount_rub", decimal_text("amount_rub")).select(*FEED_COLUMNS))
+
+
+def json_messages(rows: DataFrame) -> DataFrame:
+    """Rows as topic messages: a null key and a JSON value with explicit nulls."""
+    return rows.select(
         F.lit(None).cast("binary").alias("key"),
-        F.to_json(body, {"ignoreNullFields": "false"}).cast("binary").alias("value"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).cast("binary").alias("value"),
     )
 
 

@@ -7,6 +7,7 @@ feed, dead letters). Each micro-batch runs the batch operators inside
 * the batch is persisted once and decoded, validated and enriched once;
 * dimensions are re-read when older than ``refresh_seconds`` (an hour by
   default), so rate and merchant changes arrive without a restart;
+* outcomes are counted while the outputs are written, one row per batch;
 * new events continue the stored history: each key's current version and
   remembered event ids come from the state that *earlier* batches left, so a
   retried batch never sees its own half-written output. A batch reads only the
@@ -26,14 +27,14 @@ import os
 import time
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paytrail.operators import late, resolve, scd2, validate
 from paytrail.plans.flow import PaymentRun
-from paytrail.session import matching
+from paytrail.session import make_folder, matching
 from paytrail.sinks import tables as sinks
 from paytrail.sources import tables
 from paytrail.sources.tables import HISTORY_COLUMNS
@@ -92,11 +93,13 @@ class OutputPaths:
     dead_letters: str = field(init=False)
     dlq_feed: str = field(init=False)
     state: str = field(init=False)
+    dimensions: str = field(init=False)
+    counters: str = field(init=False)
     staged: str = field(init=False)
     checkpoint: str = field(init=False)
 
     def __post_init__(self):
-        for name in ("history", "current", "feed", "dead_letters", "dlq_feed", "state", "staged", "checkpoint"):
+        for name in ("history", "current", "feed", "dead_letters", "dlq_feed", "state", "dimensions", "counters", "staged", "checkpoint"):
             setattr(self, name, os.path.join(self.root, name))
 
     def batch(self, table: str, batch_id: int) -> str:
@@ -133,32 +136,47 @@ class PaymentStreamJob:
         self.refresh_seconds = refresh_seconds
         self.memory_ms = memory_ms
         self.state = PaymentState(spark, self.paths.state)
-        self._dims: tuple[float, DataFrame, DataFrame] | None = None
+        self._dims: tuple[float, int, DataFrame, DataFrame] | None = None
 
     # --- dimensions -------------------------------------------------------
 
-    def dimensions(self) -> tuple[DataFrame, DataFrame]:
-        """The rate and merchant tables, re-read once they are older than
-        ``refresh_seconds``; between refreshes the cached copies are used."""
-        now = time.monotonic()
-        if self._dims is None or now - self._dims[0] >= self.refresh_seconds:
-            if self._dims is not None:
-                self._dims[1].unpersist()
-                self._dims[2].unpersist()
-            fx = self.spark.read.parquet(self.fx_path).cache()
-            merchants = self.spark.read.parquet(self.merchant_path).cache()
-            self._dims = (now, fx, merchants)
-        return self._dims[1], self._dims[2]
+    def dimensions(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The rate and merchant tables for a batch: a snapshot, taken anew once
+        it is older than ``refresh_seconds``. Which snapshot a batch uses is
+        noted first, so a retried batch finds the rates of its first try."""
+        noted = matching(self.spark, os.path.join(self.paths.dimensions, "used", f"{batch_id}=*"))
+        if noted:
+            number = int(noted[0].getPath().getName().split("=")[1])
+        elif self._dims is None or time.monotonic() - self._dims[0] >= self.refresh_seconds:
+            number = batch_id
+        else:
+            number = self._dims[1]
+        paths = [os.path.join(self.paths.dimensions, f"snapshot={number}", name) for name in ("rates", "merchants")]
+        if not noted and number == batch_id:
+            for source, path in zip((self.fx_path, self.merchant_path), paths):
+                self.spark.read.parquet(source).write.mode("overwrite").parquet(path)
+        if not noted:
+            make_folder(self.spark, os.path.join(self.paths.dimensions, "used", f"{batch_id}={number}"))
+        if self._dims is None or self._dims[1] != number:
+            for old in self._dims[2:] if self._dims else ():
+                old.unpersist()
+            # An older snapshot, found by a retry, serves that batch only.
+            taken = time.monotonic() if number == batch_id else float("-inf")
+            self._dims = (taken, number, *[self.spark.read.parquet(path).cache() for path in paths])
+        return self._dims[2:]
 
     # --- one micro-batch ----------------------------------------------------
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = tables.spread(batch).persist()
         try:
-            fx, merchants = self.dimensions()
+            fx, merchants = self.dimensions(batch_id)
             run = PaymentRun(self.spark, batch, fx, merchants, memory_ms=self.memory_ms)
-            self.write_dead_letters(run, batch_id)
-            self.write_versions(self.stage(run.enriched_plan, "enriched"), batch_id)
+            invalid, valid = Observation(), Observation()
+            self.write_dead_letters(run, batch_id, invalid)
+            enriched = self.stage(run.enriched_plan.observe(valid, F.count(F.lit(1)).alias("n")), "enriched")
+            admitted, versions = self.write_versions(enriched, batch_id)
+            self.write_counters(batch_id, *[seen.get["n"] for seen in (invalid, valid, admitted, versions)])
         finally:
             batch.unpersist()
 
@@ -170,10 +188,10 @@ class PaymentStreamJob:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def write_dead_letters(self, run: PaymentRun, batch_id: int) -> None:
+    def write_dead_letters(self, run: PaymentRun, batch_id: int, seen: Observation) -> None:
         invalid = run.invalid.persist()
         try:
-            sinks.write_dead_letters(validate.dead_letter_rows(invalid),
+            sinks.write_dead_letters(validate.dead_letter_rows(invalid).observe(seen, F.count(F.lit(1)).alias("n")),
                                      self.paths.batch("dead_letters", batch_id), mode="overwrite")
             validate.dead_letter_feed(invalid).write.mode("overwrite").json(
                 self.paths.batch("dlq_feed", batch_id)
@@ -181,7 +199,10 @@ class PaymentStreamJob:
         finally:
             invalid.unpersist()
 
-    def write_versions(self, enriched: DataFrame, batch_id: int) -> None:
+    def write_versions(self, enriched: DataFrame, batch_id: int) -> tuple[Observation, Observation]:
+        """Write the batch's versions and state; counts the events that the
+        event-id rule admitted and the new versions, each of which has one open row."""
+        ids, opened = Observation(), Observation()
         stored, seen = self.state.before(batch_id, enriched)
         new_versions, closed, admitted, shared = scd2.continue_versions(
             enriched, stored, "clock_ms", memory_ms=self.memory_ms, remembered=seen,
@@ -189,15 +210,25 @@ class PaymentStreamJob:
         )
         changes = late.continued_rows(new_versions, closed, F.current_timestamp())
         try:
-            changes = self.stage(changes, "changes")
+            changes = self.stage(changes.observe(opened, F.count_if(F.col("is_current") == 1).alias("n")), "changes")
             history = sinks.empty_when_absent(changes)
             self.write_history(history, batch_id)
             self.write_current(history, batch_id)
             self.write_feed(changes, batch_id)
+            admitted = admitted.observe(ids, F.count(F.lit(1)).alias("n"))
             self.state.write(batch_id, resolve.latest_per_key(changes.filter("is_current = 1")), admitted)
         finally:
             if shared is not None:
                 shared.unpersist()
+        return ids, opened
+
+    def write_counters(self, batch_id: int, invalid: int, valid: int, admitted: int, versions: int) -> None:
+        counts = {
+            "events": invalid + valid, "validation_errors": invalid, "id_duplicates": valid - admitted,
+            "content_duplicates": admitted - versions, "new_versions": versions,
+        }
+        row = self.spark.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in counts.items()])
+        row.write.mode("overwrite").parquet(self.paths.batch("counters", batch_id))
 
     def write_history(self, history: DataFrame, batch_id: int) -> None:
         sinks.write_history(history, self.paths.batch("history", batch_id), mode="overwrite")
@@ -245,6 +276,10 @@ class PaymentStreamJob:
     def dead_letters(self) -> DataFrame:
         return read_committed(self.spark, self.paths.dead_letters)
 
+    def counters(self) -> DataFrame:
+        """Outcomes of each micro-batch; their sums are the totals of the job."""
+        return self.spark.read.option("basePath", self.paths.counters).parquet(self.paths.counters)
+
     def feed(self) -> DataFrame:
         path = self.paths.feed
         if not matching(self.spark, path):

@@ -4,6 +4,7 @@ state and a repeated batch give what one batch over all input gives."""
 from pyspark.sql import functions as F
 
 from folders import data_dir
+from scenarios import event, fx_df, merchants_df, messages, raw_df
 from paytrail import jobs
 from paytrail.operators import resolve
 from paytrail.sources import tables
@@ -34,6 +35,9 @@ def test_continued_batches_equal_one_batch(spark, tmp_path):
     assert rows(job.feed()) == rows(jobs.processed_feed(spark, folder))
     current = ["payment_id", "source_system", "version", "amount_rub"]
     assert rows(job.current(), current) == rows(resolve.current_final(jobs.current_sink(spark, folder)), current)
+    totals = ["events", "validation_errors", "id_duplicates", "content_duplicates", "new_versions"]
+    assert job.counters().count() == 4
+    assert rows(job.counters().agg(*[F.sum(c) for c in totals])) == rows(jobs.job_counters(spark, folder), totals)
     assert job.dead_letters().count() == jobs.dead_letter_table(spark, folder).count()
 
 
@@ -49,3 +53,19 @@ def test_a_batch_reads_only_the_buckets_of_its_payments(spark, tmp_path):
     assert len(versions.inputFiles()) == len(ids.inputFiles()) > 1  # before partitions are pruned
     plan = ids._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan
+
+
+def test_changed_rates_reach_the_next_batch_but_not_a_repeated_one(spark, tmp_path):
+    places = [str(tmp_path / name) for name in ("out", "rates", "merchants")]
+    merchants_df(spark).write.parquet(places[2])
+
+    def run(batch_id, rate):
+        """A batch with one new payment, by a job that starts anew."""
+        fx_df(spark, [("CNY", rate)]).write.mode("overwrite").parquet(places[1])
+        job = PaymentStreamJob(spark, *places)
+        job.process_batch(raw_df(spark, messages([event(payment_id=f"PAY-{batch_id}")], start_offset=batch_id)), batch_id)
+        return {r.payment_id: r.exchange_rate for r in job.history().collect()}
+
+    assert run(0, 12.0) == {"PAY-0": "12.000000"}
+    assert run(1, 13.0) == {"PAY-0": "12.000000", "PAY-1": "13.000000"}
+    assert run(1, 14.0) == {"PAY-0": "12.000000", "PAY-1": "13.000000"}
