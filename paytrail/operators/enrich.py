@@ -141,11 +141,9 @@ def rate_intervals(fx_rates: DataFrame, currencies: tuple[str, ...] = ALLOWED_CU
         F.lead("valid_from").over(w).alias("in_force_to"),
         rate_col("rate_to_rub").alias("as_of_rate"),
     )
-    last = per_start.agg(F.max("valid_from").alias("last"))
-    months = F.sequence(
-        F.trunc("in_force_from", "month"), F.trunc(F.coalesce("in_force_to", "last"), "month"), F.expr("interval 1 month")
-    )
-    return intervals.join(F.broadcast(last)).select(*intervals.columns, F.explode(months).alias("month"))
+    until = F.coalesce("in_force_to", per_start.agg(F.max("valid_from")).scalar())
+    months = F.sequence(F.trunc("in_force_from", "month"), F.trunc("_until", "month"), F.expr("interval 1 month"))
+    return intervals.withColumn("_until", until).select(*intervals.columns, F.explode(months).alias("month"))
 
 
 def as_of_rate(events: DataFrame, intervals: DataFrame) -> DataFrame:
