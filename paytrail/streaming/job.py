@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paytrail.operators import late, resolve, scd2, validate
 from paytrail.plans.flow import PaymentRun
-from paytrail.session import make_folder, matching
+from paytrail.session import make_folder, matching, overwritten
 from paytrail.sinks import tables as sinks
 from paytrail.sources import tables
 from paytrail.sources.tables import HISTORY_COLUMNS
@@ -184,9 +184,7 @@ class PaymentStreamJob:
         """Write an intermediate result of the running batch over that of the
         one before and read it back. Later steps then plan over a plain table,
         which for a small batch takes less time than planning from the start."""
-        path = os.path.join(self.paths.staged, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return overwritten(df, os.path.join(self.paths.staged, name))
 
     def write_dead_letters(self, run: PaymentRun, batch_id: int, seen: Observation) -> None:
         invalid = run.invalid.persist()
@@ -204,22 +202,20 @@ class PaymentStreamJob:
         event-id rule admitted and the new versions, each of which has one open row."""
         ids, opened = Observation(), Observation()
         stored, seen = self.state.before(batch_id, enriched)
-        new_versions, closed, admitted, shared = scd2.continue_versions(
+        new_versions, closed, admitted = scd2.continue_versions(
             enriched, stored, "clock_ms", memory_ms=self.memory_ms, remembered=seen,
-            with_admitted=True,
+            stage=lambda judged: self.stage(judged, "judged"),
         )
+        if closed is not None:
+            closed = self.stage(closed, "closed")
         changes = late.continued_rows(new_versions, closed, F.current_timestamp())
-        try:
-            changes = self.stage(changes.observe(opened, F.count_if(F.col("is_current") == 1).alias("n")), "changes")
-            history = sinks.empty_when_absent(changes)
-            self.write_history(history, batch_id)
-            self.write_current(history, batch_id)
-            self.write_feed(changes, batch_id)
-            admitted = admitted.observe(ids, F.count(F.lit(1)).alias("n"))
-            self.state.write(batch_id, resolve.latest_per_key(changes.filter("is_current = 1")), admitted)
-        finally:
-            if shared is not None:
-                shared.unpersist()
+        history = sinks.empty_when_absent(changes)
+        self.write_history(history, batch_id)
+        self.write_current(history, batch_id)
+        self.write_feed(changes.observe(opened, F.count_if(F.col("is_current") == 1).alias("n")), batch_id)
+        # A payment's newest version is the one that no event of the batch closes.
+        newest = sinks.typed_rows(new_versions.filter("effective_to is null"))
+        self.state.write(batch_id, newest, admitted.observe(ids, F.count(F.lit(1)).alias("n")))
         return ids, opened
 
     def write_counters(self, batch_id: int, invalid: int, valid: int, admitted: int, versions: int) -> None:

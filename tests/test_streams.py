@@ -50,6 +50,14 @@ def test_keyed_state_stream_on_odd_rows(spark):
     assert got == want
 
 
+def test_a_batch_versions_all_its_payments_without_a_state_function(spark, tmp_path):
+    raw_df(spark, messages([event(payment_id=f"PAY-{i}") for i in range(9)])).write.parquet(str(tmp_path / "input"))
+    stream, out = file_raw_stream(spark, str(tmp_path / "input")), str(tmp_path / "out")
+    query = stateful.run_changelog_stream(spark, stream, fx_df(spark), merchants_df(spark), out)
+    assert query.lastProgress["numInputRows"] > 0 and query.lastProgress["stateOperators"] == []
+    assert stateful.read_changelog(spark, out).count() == 9
+
+
 @pytest.mark.parametrize("batches", [[3], [2, 1], [1, 1, 1]])
 def test_an_event_id_is_remembered_whatever_clocks_run_ahead(spark, tmp_path, batches):
     """Event a comes again unchanged after event b, whose clock is 49 hours ahead."""
