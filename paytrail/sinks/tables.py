@@ -13,11 +13,14 @@ duplicates rows and readers resolve the rest.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paytrail.functions import decimal_text, epoch_ms
+from paytrail.operators.scd2 import changelog
 from paytrail.sources.tables import CURRENT_COLUMNS, HISTORY_COLUMNS
 
 # Optional strings written as '' when absent.
@@ -36,14 +39,14 @@ def empty_when_absent(history: DataFrame) -> DataFrame:
     return history.fillna("", list(EMPTY_WHEN_ABSENT))
 
 
-def history_rows(changelog: DataFrame, processed_at: Column | None = None) -> DataFrame:
-    """Changelog rows (epoch-ms times, decimal amounts) in the stored history
+def history_rows(rows: DataFrame, processed_at: Column | None = None) -> DataFrame:
+    """Changelog rows or versions (epoch-ms times, decimal amounts) in the stored history
     format. ``processed_at`` is the insert time, ``current_timestamp()`` by
     default."""
-    return empty_when_absent(typed_rows(changelog, processed_at))
+    return empty_when_absent(typed_rows(rows, processed_at))
 
 
-def typed_rows(changelog: DataFrame, processed_at: Column | None = None) -> DataFrame:
+def typed_rows(rows: DataFrame, processed_at: Column | None = None) -> DataFrame:
     """As :func:`history_rows`, with absent strings still null."""
     inserted = F.current_timestamp() if processed_at is None else processed_at
     exprs = {
@@ -57,7 +60,7 @@ def typed_rows(changelog: DataFrame, processed_at: Column | None = None) -> Data
         "is_current": F.when(F.col("effective_to").isNull(), 1).otherwise(0).cast("int"),
         "processed_at": inserted,
     }
-    return changelog.select(*[exprs.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
+    return rows.select(*[exprs.get(c, F.col(c)).alias(c) for c in HISTORY_COLUMNS])
 
 
 def current_rows(history: DataFrame) -> DataFrame:
@@ -98,29 +101,42 @@ def with_event_month(df: DataFrame, ts: str = "event_ts") -> DataFrame:
     return df.withColumn("event_month", F.date_format(ts, "yyyy-MM"))
 
 
-def write_history(history: DataFrame, path: str, mode: str = "append") -> None:
+def write_changelog(versions: DataFrame, path: str, mode: str = "append", placed: bool = False) -> None:
+    """Append the changelog of versions in the stored history format. Both rows
+    of a version have the same place in the table, so it is shuffled once."""
+    write_history(versions, path, mode, changelog, placed)
+
+
+def write_history(history: DataFrame, path: str, mode: str = "append",
+                  unfold: Callable[[DataFrame], DataFrame] | None = None, placed: bool = False) -> None:
     """Append history rows partitioned by event month, sorted by key and
     version within files (min/max statistics then skip files for key
     lookups), with a Bloom filter on ``payment_id``. Range partitioning on
-    the full sort key splits a payment with many versions over several files."""
+    the full sort key splits a payment with many versions over several files.
+    ``unfold`` turns each sorted row into the rows to write. Rows that are
+    ``placed`` come from a stored table in key order and stay in their tasks."""
+    by = ("event_month", "payment_id", "source_system", "version")
+    rows = with_event_month(history)
+    rows = (rows if placed else rows.repartitionByRange(*by)).sortWithinPartitions(*by)
     (
-        with_event_month(history)
-        .repartitionByRange("event_month", "payment_id", "source_system", "version")
-        .sortWithinPartitions("event_month", "payment_id", "source_system", "version")
+        (unfold(rows) if unfold else rows)
         .write.mode(mode)
+        .option("compression", "zstd")
         .option("parquet.bloom.filter.enabled#payment_id", "true")
         .partitionBy("event_month")
         .parquet(path)
     )
 
 
-def write_current(current: DataFrame, path: str, mode: str = "append") -> None:
+def write_current(current: DataFrame, path: str, mode: str = "append", placed: bool = False) -> None:
     """Append current-state rows, unpartitioned (a key's versions may fall in
-    different months), sorted by key."""
+    different months), sorted by key. ``placed`` as in :func:`write_history`."""
+    by = ("payment_id", "source_system", "version")
     (
-        current.repartitionByRange("payment_id", "source_system", "version")
-        .sortWithinPartitions("payment_id", "source_system", "version")
+        (current if placed else current.repartitionByRange(*by))
+        .sortWithinPartitions(*by)
         .write.mode(mode)
+        .option("compression", "zstd")
         .option("parquet.bloom.filter.enabled#payment_id", "true")
         .parquet(path)
     )
