@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paytrail.operators import scd2
+from paytrail.session import written
 from paytrail.sinks.tables import history_rows, typed_rows
+from paytrail.sources.tables import HISTORY_COLUMNS
 from paytrail.vocab import WATERMARK_DELAY_MS
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -64,14 +66,12 @@ def late_correction(run, affected: DataFrame) -> DataFrame:
     the event-time history over all their events; the others keep their
     arrival-order versions. ``corrected`` marks the former.
 
-    ``run`` is a :class:`paytrail.plans.flow.PaymentRun`. Events are parted
-    by payment first, so that each is versioned once."""
-    def versions(how: str, event_time: bool) -> DataFrame:
-        events = run.enriched.join(affected, list(scd2.KEY), how)
-        found = scd2.scd2_versions(events, "clock_ms", scd2.KEY, run.memory_ms, run.chunk_bits, event_time_order=event_time)
-        return found.withColumn("corrected", F.lit(event_time))
-
-    return versions("left_anti", False).unionByName(versions("left_semi", True))
+    ``run`` is a :class:`paytrail.plans.flow.PaymentRun`. Its versions in arrival
+    order serve the others as they are; only affected payments are versioned anew."""
+    events = written(run.enriched.join(affected, list(scd2.KEY), "left_semi"), "affected_events")
+    corrected = scd2.scd2_versions(events, "clock_ms", scd2.KEY, run.memory_ms, run.chunk_bits, event_time_order=True)
+    others = run.versions.join(affected, list(scd2.KEY), "left_anti")
+    return others.withColumn("corrected", F.lit(False)).unionByName(corrected.withColumn("corrected", F.lit(True)))
 
 
 def rewrite_affected(stored: DataFrame, corrected: DataFrame) -> DataFrame:
@@ -89,15 +89,20 @@ def continued_rows(new_versions: DataFrame, closed: DataFrame | None, inserted:
     rows = typed_rows(scd2.changelog(new_versions), inserted)
     if closed is None:
         return rows
-    return rows.unionByName(closed.withColumns({
+    return rows.unionByName(closing_rows(closed, inserted))
+
+
+def closing_rows(closed: DataFrame, inserted: Column) -> DataFrame:
+    """The closing rows of stored versions that new ones supersede."""
+    return closed.withColumns({
         "effective_to": F.timestamp_millis("_new_effective_to"), "is_current": F.lit(0), "processed_at": inserted,
-    }).select(*rows.columns))
+    }).select(*HISTORY_COLUMNS)
 
 
-def route_and_version(run, delay_ms: int = WATERMARK_DELAY_MS) -> tuple[DataFrame, DataFrame]:
+def route_and_version(run, flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(versions of on-time events only, late events for the late output).
-    ``run`` is a :class:`paytrail.plans.flow.PaymentRun`."""
-    flagged = route_late(watermarks(run.enriched, delay_ms))
+    ``run`` is a :class:`paytrail.plans.flow.PaymentRun`; ``flagged`` holds its
+    enriched events with ``is_late``, stored because they are read repeatedly."""
     on_time, late_events = split_late(flagged)
     versions = scd2.scd2_versions(
         on_time.drop("watermark_ts", "is_late"), "clock_ms", scd2.KEY, run.memory_ms, run.chunk_bits
