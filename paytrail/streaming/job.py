@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paytrail.operators import late, resolve, scd2, validate
-from paytrail.plans.flow import PaymentRun
+from paytrail.plans.flow import CHECK_COLUMNS, PaymentRun
 from paytrail.session import make_folder, matching, overwritten
 from paytrail.sinks import tables as sinks
 from paytrail.sources import tables
@@ -174,7 +174,9 @@ class PaymentStreamJob:
             run = PaymentRun(self.spark, batch, fx, merchants, memory_ms=self.memory_ms)
             invalid, valid = Observation(), Observation()
             self.write_dead_letters(run, batch_id, invalid)
-            enriched = self.stage(run.enriched_plan.observe(valid, F.count(F.lit(1)).alias("n")), "enriched")
+            enriched = self.stage(
+                run.enriched_plan.drop(*CHECK_COLUMNS).observe(valid, F.count(F.lit(1)).alias("n")), "enriched"
+            )
             admitted, versions = self.write_versions(enriched, batch_id)
             self.write_counters(batch_id, *[seen.get["n"] for seen in (invalid, valid, admitted, versions)])
         finally:
@@ -209,9 +211,13 @@ class PaymentStreamJob:
         if closed is not None:
             closed = self.stage(closed, "closed")
         changes = late.continued_rows(new_versions, closed, F.current_timestamp())
-        history = sinks.empty_when_absent(changes)
-        self.write_history(history, batch_id)
-        self.write_current(history, batch_id)
+        opening = sinks.history_rows(new_versions)
+        self.write_history(opening, batch_id)
+        if closed is not None:
+            # A retry overwrites the folder first, so these rows never come twice.
+            ended = sinks.empty_when_absent(late.closing_rows(closed, F.current_timestamp()))
+            sinks.write_history(ended, self.paths.batch("history", batch_id))
+        self.write_current(scd2.changelog(opening), batch_id)
         self.write_feed(changes.observe(opened, F.count_if(F.col("is_current") == 1).alias("n")), batch_id)
         # A payment's newest version is the one that no event of the batch closes.
         newest = sinks.typed_rows(new_versions.filter("effective_to is null"))
@@ -226,18 +232,18 @@ class PaymentStreamJob:
         row = self.spark.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in counts.items()])
         row.write.mode("overwrite").parquet(self.paths.batch("counters", batch_id))
 
-    def write_history(self, history: DataFrame, batch_id: int) -> None:
-        sinks.write_history(history, self.paths.batch("history", batch_id), mode="overwrite")
+    def write_history(self, versions: DataFrame, batch_id: int) -> None:
+        sinks.write_changelog(versions, self.paths.batch("history", batch_id), mode="overwrite", placed=True)
 
     def write_current(self, history: DataFrame, batch_id: int) -> None:
         sinks.write_current(sinks.current_rows(history), self.paths.batch("current", batch_id),
-                            mode="overwrite")
+                            mode="overwrite", placed=True)
 
     def write_feed(self, changes: DataFrame, batch_id: int) -> None:
         """Publish the batch's changelog rows, in which unknown categories are null."""
         amount = F.col("amount_rub").try_cast("decimal(18,4)")
         feed = sinks.processed_feed_json(sinks.feed_epoch_columns(changes.withColumn("amount_rub", amount)))
-        feed.select(F.col("value").cast("string").alias("value")).write.mode("overwrite").text(
+        feed.select(F.col("value").cast("string").alias("value")).write.mode("overwrite").option("compression", "gzip").text(
             self.paths.batch("feed", batch_id)
         )
 

@@ -71,7 +71,7 @@ class PaymentState:
     def write(self, batch_id: int, newest: DataFrame, admitted: DataFrame) -> None:
         """Leave one batch's newest versions and admitted ids."""
         for kind, df in (("versions", newest), ("ids", admitted)):
-            df.withColumn("bucket", self._bucket()).write.mode("overwrite").parquet(os.path.join(self.root, kind, f"delta={batch_id}"))
+            df.withColumn("bucket", self._bucket()).write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(self.root, kind, f"delta={batch_id}"))
 
     def merge(self, batch_id: int) -> None:
         """Write a base of all that batches before ``batch_id`` left, unless there is one."""
