@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paytrail.operators import decode, resolve, validate
+from paytrail.session import written
 from paytrail.sinks import tables as sinks
 from paytrail.sources.tables import CURRENT_COLUMNS, HISTORY_COLUMNS
 from paytrail.vocab import ALLOWED_CURRENCIES, ALLOWED_SOURCES, E_CURRENCY, E_SOURCE, RAW_TOPIC
@@ -209,12 +210,13 @@ def rebuild_tables(spark: SparkSession, run, root: str) -> DataFrame:
     import os
 
     paths = {n: os.path.join(root, n) for n in ("history", "current", "feed", "dead_letters")}
-    sinks.write_history(sinks.history_rows(run.changelog), paths["history"], mode="errorifexists")
+    run.versions = written(run.versions, "versions")
+    sinks.write_changelog(sinks.history_rows(run.versions), paths["history"], mode="errorifexists")
     history = sinks.read_partitioned(spark, paths["history"])
-    sinks.write_current(sinks.current_rows(history), paths["current"], mode="errorifexists")
+    sinks.write_current(sinks.current_rows(history), paths["current"], mode="errorifexists", placed=True)
     sinks.processed_feed_json(run.changelog).select(F.col("value").cast("string")).write.mode(
         "errorifexists"
-    ).text(paths["feed"])
+    ).option("compression", "gzip").text(paths["feed"])
     sinks.write_dead_letters(run.dead_letter_rows, paths["dead_letters"], mode="errorifexists")
     return resolve.history_final(history).select(*HISTORY_COLUMNS)
 
