@@ -1,8 +1,15 @@
 """How often the history jobs move the rows of events."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from scenarios import event, fx_df, merchants_df, messages, raw_df
+from paytrail import jobs, session
 from paytrail.operators import scd2
+from paytrail.plans import activity, quality
 from paytrail.plans.flow import PaymentRun
+from paytrail.session import ROWS_PER_TASK, dealt
 from paytrail.sinks import tables as sinks
 
 
@@ -27,3 +34,19 @@ def test_both_changelog_rows_of_a_version_are_shuffled_as_one(spark, tmp_path):
     want = sinks.history_rows(scd2.changelog(versions)).select(*columns)
     assert sorted(found.collect(), key=repr) == sorted(want.collect(), key=repr)
     assert found.count() == 12
+
+
+def test_tasks_of_a_shuffle_follow_from_the_rows(spark):
+    rows = spark.range(10).withColumn("k", F.lit("key"))
+    assert dealt(rows, 40 * ROWS_PER_TASK + 1, "id", "k").rdd.getNumPartitions() == 41
+    assert dealt(rows, 10, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_version_gaps_are_counted_in_tasks_of_bounded_rows(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
+    rows = [(f"PAY-{i}", "BANK", v, dt.datetime(2024, 1, 1)) for i in range(20) for v in ((1, 3, 3) if i == 7 else (1, 2, 2))]
+    log = spark.createDataFrame(rows, "payment_id string, source_system string, version long, processed_at timestamp")
+    gaps = quality.version_gaps(log, quality.BEGINNING)
+    assert "hashpartitioning(payment_id" in (plan := gaps._jdf.queryExecution().executedPlan().toString()) and ", 15)" in plan
+    assert [tuple(r) for r in gaps.collect()] == [("PAY-7", "BANK", 1, 3, 2, [1, 3])]
+    assert quality.version_gaps(log, dt.datetime(2024, 1, 2)).count() == 0
