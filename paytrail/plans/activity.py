@@ -24,6 +24,20 @@ _CHANGE = f"(at, {', '.join(_COUNTS)}, paid_at)"
 _NOTHING = f"cast(0 as {SUM_TYPE})"
 
 
+# What versioning and the activity of payers read of an enriched event.
+EVENT_COLUMNS = (
+    "partition", "offset", "payment_id", "source_system", "event_id", "event_ts", "clock_ms", "field_hash",
+    "payer_id", "merchant_id", "amount_rub",
+)
+
+
+def new_payments(versions: DataFrame) -> DataFrame:
+    """The first version of each payment that has a payer, as :func:`payer_activity` reads it."""
+    return versions.where("version = 1 and payer_id <> ''").select(
+        "payment_id", "source_system", "version", "payer_id", "merchant_id", "event_ts", "amount_rub"
+    )
+
+
 def _with_slot(moments: DataFrame, slot_ms: int) -> DataFrame:
     return moments.withColumn("slot", F.floor(F.col("at") / slot_ms))
 
@@ -61,7 +75,7 @@ def payer_activity(versions: DataFrame, short_ms: int = HOUR_MS, long_ms: int =
     event time, from any source and in any order of arrival; windows include
     both bounds. Columns are named for windows of 1 and 24 hours.
     """
-    payments = versions.where("version = 1 and payer_id <> ''").withColumn("at", F.col("event_ts"))
+    payments = new_payments(versions).withColumn("at", F.col("event_ts"))
     changes = _payment_changes(payments, short_ms, long_ms).unionByName(_merchant_changes(payments, long_ms, slot_ms))
     sums = [F.sum(c).alias(c) for c in _COUNTS]
     moments = _with_slot(changes.groupBy("payer_id", "at").agg(*sums, F.max("paid_at").alias("paid_at")), slot_ms)

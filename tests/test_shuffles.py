@@ -50,3 +50,15 @@ def test_version_gaps_are_counted_in_tasks_of_bounded_rows(spark, monkeypatch):
     assert "hashpartitioning(payment_id" in (plan := gaps._jdf.queryExecution().executedPlan().toString()) and ", 15)" in plan
     assert [tuple(r) for r in gaps.collect()] == [("PAY-7", "BANK", 1, 3, 2, [1, 3])]
     assert quality.version_gaps(log, dt.datetime(2024, 1, 2)).count() == 0
+
+
+def test_payer_activity_stores_only_the_columns_it_reads(spark, monkeypatch, tmp_path):
+    stored = {}
+    events = [event(payment_id=f"PAY-{i}", event_id=f"{i}-{s}", status=s) for i in range(4) for s in ("NEW", "SETTLED")]
+    made = {"raw_messages": raw_df(spark, messages(events)), "fx_rates": fx_df(spark), "merchant_dict": merchants_df(spark)}
+    for name, df in made.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    monkeypatch.setattr(session, "written", lambda df, name, write=session.written: stored.setdefault(name, write(df, name)))
+    assert jobs.payer_activity(spark, str(tmp_path)).count() == 4
+    assert set(stored["enriched"].columns) == set(activity.EVENT_COLUMNS)
+    assert stored["new_payments"].count() == 4
