@@ -42,6 +42,16 @@ def test_tasks_of_a_shuffle_follow_from_the_rows(spark):
     assert dealt(rows, 10, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_versions_with_repeats_take_two_sorts(spark, tmp_path):
+    events = [event(event_id=str(i), status=s) for i, s in enumerate(("NEW", "NEW", "SETTLED", "SETTLED"))]
+    run = PaymentRun(spark, raw_df(spark, messages(events)), fx_df(spark), merchants_df(spark), stage_dir=str(tmp_path))
+    judged = scd2.judged_events(run.enriched, with_repeats=True)
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
+    found = [(r.version, r.effective_to) for r in judged.orderBy("offset").collect()]
+    start = run.enriched.where("offset = 2").first().event_ts
+    assert found == [(1, start), (None, None), (2, None), (None, None)]
+
+
 def test_version_gaps_are_counted_in_tasks_of_bounded_rows(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 4)
     rows = [(f"PAY-{i}", "BANK", v, dt.datetime(2024, 1, 1)) for i in range(20) for v in ((1, 3, 3) if i == 7 else (1, 2, 2))]
