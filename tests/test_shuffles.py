@@ -64,7 +64,7 @@ def test_version_gaps_are_counted_in_tasks_of_bounded_rows(spark, monkeypatch):
 
 def test_payer_activity_stores_only_the_columns_it_reads(spark, monkeypatch, tmp_path):
     stored = {}
-    events = [event(payment_id=f"PAY-{i}", event_id=f"{i}-{s}", status=s) for i in range(4) for s in ("NEW", "SETTLED")]
+    events = [event(payment_id=f"PAY-{i}", event_id=f"{i}-{s}", status=s, payer_id="usr-1") for i in range(4) for s in ("NEW", "SETTLED")]
     made = {"raw_messages": raw_df(spark, messages(events)), "fx_rates": fx_df(spark), "merchant_dict": merchants_df(spark)}
     for name, df in made.items():
         df.write.parquet(str(tmp_path / f"{name}.parquet"))
