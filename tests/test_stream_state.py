@@ -1,14 +1,17 @@
 """The streaming job continues its own state: several micro-batches, merged
 state and a repeated batch give what one batch over all input gives."""
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import StreamingQueryException
 
 from folders import data_dir
 from scenarios import event, fx_df, merchants_df, messages, raw_df
 from paytrail import jobs
 from paytrail.operators import resolve
 from paytrail.sources import tables
-from paytrail.streaming.job import PaymentStreamJob, read_committed
+from paytrail.session import matching
+from paytrail.streaming.job import PaymentStreamJob, file_raw_stream, read_committed
 
 VERSION = ["payment_id", "source_system", "version", "event_id", "effective_to", "merchant_category", "field_hash"]
 
@@ -69,3 +72,30 @@ def test_changed_rates_reach_the_next_batch_but_not_a_repeated_one(spark, tmp_pa
     assert run(0, 12.0) == {"PAY-0": "12.000000"}
     assert run(1, 13.0) == {"PAY-0": "12.000000", "PAY-1": "13.000000"}
     assert run(1, 14.0) == {"PAY-0": "12.000000", "PAY-1": "13.000000"}
+
+
+def test_a_stopped_batch_goes_on_from_its_completed_steps(spark, tmp_path):
+    class StoppingJob(PaymentStreamJob):
+        stopped = False
+
+        def write_history(self, versions, batch_id):
+            if not self.stopped:
+                self.stopped = True
+                raise RuntimeError("stopped at the history write")
+            super().write_history(versions, batch_id)
+
+    folder = data_dir("sf0.001")
+    job = StoppingJob(spark, str(tmp_path), tables.table_path(folder, tables.FX_RATES), tables.table_path(folder, tables.MERCHANT_DICT))
+    stream = file_raw_stream(spark, tables.table_path(folder, tables.RAW_MESSAGES))
+
+    def staged():
+        return {f.getPath().toString() for f in matching(spark, f"{job.paths.staged}/*/part-*")}
+
+    with pytest.raises(StreamingQueryException):
+        job.run_available(stream)
+    first = staged()
+    job.run_available(stream)
+    assert first and staged() == first
+    assert rows(job.history(), VERSION) == rows(resolve.history_final(jobs.history_sink(spark, folder)), VERSION)
+    totals = ["events", "validation_errors", "id_duplicates", "content_duplicates", "new_versions"]
+    assert rows(job.counters(), totals) == rows(jobs.job_counters(spark, folder), totals)
